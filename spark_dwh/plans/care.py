@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from spark_dwh.operators import care, marts
 from spark_dwh.operators.incremental import insert_if_absent
 from spark_dwh.operators.quality import row_counts
-from spark_dwh.plans.retail import commit, read_commits
+from spark_dwh.plans.commits import commit, read_commits
 from spark_dwh.session import cut_lineage
 from spark_dwh.sources.tables import read_table
 

@@ -12,12 +12,12 @@ from __future__ import annotations
 import datetime as dt
 from functools import cached_property
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spark_dwh.operators import cleanse, star, vault
 from spark_dwh.operators.quality import row_counts
+from spark_dwh.plans.commits import commit, read_commits
 from spark_dwh.sources.tables import read_table
 
 STAGE_TABLES = ["shop_clients", "shop_products", "shop_orders", "shop_warehouses",
@@ -208,27 +208,6 @@ class RetailModel:
 
 # -- the job -------------------------------------------------------------------------
 
-def read_commits(spark: SparkSession, state_dir: str) -> dict | None:
-    """The last committed run of a job state folder, or None before the first run.
-
-    Commits are single rows appended to ``_commits`` after a run's tables are written,
-    through Spark's file committer, so they work on any shared file system.
-    """
-    path = f"{state_dir.rstrip('/')}/_commits"
-    try:
-        rows = spark.read.parquet(path).orderBy(F.desc("n")).limit(1).collect()
-    except AnalysisException as err:
-        if "PATH_NOT_FOUND" in str(err):
-            return None
-        raise
-    return rows[0].asDict() if rows else None
-
-
-def commit(spark: SparkSession, state_dir: str, n: int, version: str, through: str) -> None:
-    row = spark.createDataFrame([(n, version, through)], "n int, version string, through string")
-    row.coalesce(1).write.mode("append").parquet(f"{state_dir.rstrip('/')}/_commits")
-
-
 def load_state(spark: SparkSession, state_dir: str, names: list[str]) -> tuple[dict[str, DataFrame] | None, dict | None]:
     m = read_commits(spark, state_dir)
     if m is None:
