@@ -111,6 +111,14 @@ CARE_TABLES = ["care_dim_clients", "care_dim_nurses", "care_dim_regions", "care_
                "mart_client_requests", "mart_nurse_performance"]
 APPEND_TABLES = {"care_fact_requests": ["request_id"], "mart_client_requests": ["client_id", "report_date"],
                  "mart_nurse_performance": ["nurse_id", "report_date"]}
+_MART = ("total_requests bigint, avg_service_cost double, max_service_cost decimal(10,2), "
+         "min_service_cost decimal(10,2), total_revenue decimal(20,2), report_date date")
+APPEND_SCHEMAS = {
+    "care_fact_requests": ("request_id bigint, client_id bigint, nurse_id bigint, service_date date, "
+                           "status string, service_cost decimal(10,2), loaded_on date"),
+    "mart_client_requests": "client_id bigint, " + _MART,
+    "mart_nurse_performance": "nurse_id bigint, " + _MART,
+}
 
 
 def care_daily_load(spark: SparkSession, calls: DataFrame, state_dir: str, days_per_run: int | None = None,
@@ -168,7 +176,7 @@ def _read_state(spark: SparkSession, root: str, m: dict | None) -> dict[str, Dat
     out = {n: spark.read.parquet(f"{root}/{m['version']}/{n}")
            for n in ("care_dim_clients", "care_dim_nurses", "care_dim_regions")}
     for name in APPEND_TABLES:
-        out[name] = spark.read.parquet(f"{root}/{name}")
+        out[name] = spark.read.schema(APPEND_SCHEMAS[name]).parquet(f"{root}/{name}")
     return out
 
 
