@@ -56,6 +56,7 @@ class CareStagingSink:
         old = self.table("outcomes", m["version"]) if m else None
         if old is not None:
             outcomes = old.join(affected, ["entity", "record_id"], "left_anti").unionByName(outcomes)
+        outcomes = outcomes.select("call_id", "entity", "method", "record_id", "outcome")
         outcomes.write.mode("overwrite").parquet(f"{out}/outcomes")
         states = care.daily_states(replayed)
         for e in ENTITIES:
@@ -65,6 +66,7 @@ class CareStagingSink:
             if prev is not None:
                 touched = affected.filter(F.col("entity") == e).select(F.col("record_id").alias(key))
                 fresh = prev.join(touched, key, "left_anti").unionByName(fresh)
+            fresh = fresh.select(key, *care.COLUMNS_OF[e])
             fresh.write.mode("overwrite").parquet(f"{out}/staging_{e}")
         new.write.mode("overwrite").parquet(f"{calls_path}/batch_id={batch_id}")
         commit(self.spark, self.root, batch_id, version, "")
