@@ -110,3 +110,62 @@ def intake_forms_stream(messages: DataFrame, trigger: str = TRIGGER, lateness: s
         "user_id", "message_id", "text", F.unix_micros("_et").alias("ts_us"), "_et")
     return care.groupBy("user_id").applyInPandasWithState(
         _forms_fn(trigger), FORM_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout)
+
+
+class RegistrationSink:
+    """``foreachBatch`` handler on the completed-form stream: register each form once.
+
+    Each form becomes a new client and a pending, unassigned request (ids continuing
+    after the largest ids so far, in (completed_at, completed_message_id) order), and
+    both are logged as create calls on the care call log, as the bot posts them to the
+    API.  Batches already committed are skipped.
+    """
+
+    def __init__(self, spark, calls: DataFrame, state_dir: str):
+        from spark_dwh.plans.intake import next_record_ids
+        self.spark, self.calls, self.root = spark, calls, state_dir.rstrip("/")
+        self.base_ids = next_record_ids(calls)
+
+    def registered(self) -> DataFrame:
+        from spark_dwh.plans.commits import read_commits
+        m = read_commits(self.spark, self.root)
+        schema = ("completed_message_id long, client_id long, name string, phone string, region_id long, "
+                  "request_id long, nurse_id long, service_date date, status string, service_cost decimal(10,2), "
+                  "completed_at timestamp_ntz, batch_id int")
+        t = self.spark.read.schema(schema).parquet(f"{self.root}/registered")
+        return t.filter(F.col("batch_id") <= (m["n"] if m else -1)).drop("batch_id")
+
+    def __call__(self, forms: DataFrame, batch_id: int) -> None:
+        from spark_dwh.operators.intake import register_forms
+        from spark_dwh.plans.commits import commit, read_commits
+        m = read_commits(self.spark, self.root)
+        if m is not None and batch_id <= m["n"]:
+            return
+        prev = self.registered() if m is not None else None
+        c0, r0 = self.base_ids
+        if prev is not None:
+            top = prev.agg(F.max("client_id"), F.max("request_id")).first()
+            c0, r0 = max(c0, (top[0] or 0) + 1), max(r0, (top[1] or 0) + 1)
+            forms = forms.join(prev.select("completed_message_id"), "completed_message_id", "left_anti")
+        reg = register_forms(forms, c0, r0).join(forms.select("completed_message_id", "completed_at"),
+                                                 "completed_message_id")
+        reg.write.mode("overwrite").parquet(f"{self.root}/registered/batch_id={batch_id}")
+        commit(self.spark, self.root, batch_id, "", "")
+
+    def as_calls(self) -> DataFrame:
+        """The registrations as logged create calls (clients first, then their requests)."""
+        reg = self.registered()
+        top = self.calls.agg(F.max("call_id")).first()[0] or 0
+        client = reg.select(F.col("completed_at").alias("received_at"), F.lit("clients").alias("entity"),
+                            F.col("client_id").alias("record_id"),
+                            F.to_json(F.struct("name", "phone", "region_id")).alias("body"),
+                            (F.col("completed_message_id") * 2).alias("_o"))
+        request = reg.select(F.col("completed_at").alias("received_at"), F.lit("requests").alias("entity"),
+                             F.col("request_id").alias("record_id"),
+                             F.to_json(F.struct("client_id", "nurse_id",
+                                                F.date_format("service_date", "yyyy-MM-dd").alias("service_date"),
+                                                "status", "service_cost")).alias("body"),
+                             (F.col("completed_message_id") * 2 + 1).alias("_o"))
+        both = client.unionByName(request)
+        return both.select((F.lit(top) + F.col("_o")).alias("call_id"), "received_at", "entity",
+                           F.lit("POST").alias("method"), "record_id", "body")

@@ -58,3 +58,34 @@ def test_unit_vectors(spark):
     n, _ = _frames(spark, [(1, [3.0, 4.0]), (2, [0.0, 0.0])], [(1, [1.0, 0.0])])
     got = {r["doc_id"]: r["unit"] for r in retrieval.normalize_vectors(n).collect()}
     assert got[2] is None and abs(got[1][0] - 0.6) < 1e-6 and abs(got[1][1] - 0.8) < 1e-6
+
+
+def test_approx_search_recall_and_row_counts(spark, data_dir):
+    from spark_dwh.operators import ann
+    from spark_dwh.sources.tables import read_table
+    for size in ("sf0.01", "odd"):
+        notes = read_table(spark, f"{data_dir}/{size}", "notes")
+        questions = read_table(spark, f"{data_dir}/{size}", "questions")
+        exact = {}
+        for r in retrieval.knn_search(notes, questions, 10).collect():
+            exact.setdefault(r["query_id"], set()).add(r["doc_id"])
+        approx, scores = {}, {}
+        for r in ann.approx_knn(notes, questions, 10).collect():
+            approx.setdefault(r["query_id"], set()).add(r["doc_id"])
+            scores[(r["query_id"], r["doc_id"])] = r["score"]
+        exact_scores = {(r["query_id"], r["doc_id"]): r["score"] for r in
+                        retrieval.knn_candidates(notes, questions, 10 ** 6, 2, 1).collect()}
+        assert {q: len(v) for q, v in approx.items()} == {q: len(v) for q, v in exact.items()}
+        recall = sum(len(approx[q] & exact[q]) / len(exact[q]) for q in exact) / len(exact)
+        assert recall >= 0.9, (size, recall)
+        assert all(abs(s - exact_scores[key]) <= 1.5e-6 for key, s in scores.items())
+
+
+def test_encoder_is_deterministic_and_whole_text(spark):
+    from spark_dwh.operators.embedding import HashingEncoder, embed_text
+    df = spark.createDataFrame([(i, "word " * i) for i in range(70)], "id long, text string")
+    a = {r["id"]: r["embedding"] for r in embed_text(df).collect()}
+    b = HashingEncoder()([("word " * 5)])[0]
+    assert len(a) == 70 and all(len(v) == 128 for v in a.values())
+    assert max(abs(x - y) for x, y in zip(a[5], b)) < 1e-7
+    assert not any(a[0])
