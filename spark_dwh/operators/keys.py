@@ -1,10 +1,12 @@
 """Dense surrogate keys without a single-task global window.
 
 A global ``row_number()`` runs in one task and ``monotonically_increasing_id`` leaves
-gaps.  ``assign_keys`` sorts (range-partitioned, parallel), materialises the sorted rows
-once so that partition boundaries cannot move between evaluations, counts rows per
-partition, and adds each partition's offset.  The offset table has one row per
-partition, which is what makes its broadcast safe at any data size.
+gaps.  ``assign_keys`` sorts (range-partitioned, in parallel), writes the sorted rows
+once as a Parquet table under the checkpoint root, and numbers them from the files:
+files are named in partition order and each row knows its index within its file, so
+key = start + (rows in earlier files) + row index.  The per-file count table has one
+row per file, which is what makes its broadcast safe at any data size, and numbering
+from written files cannot change if a task is re-run.
 """
 
 from __future__ import annotations
@@ -12,21 +14,25 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spark_dwh.session import cut_lineage
+from spark_dwh.session import scratch_path
 
 
 def assign_keys(df: DataFrame, key: str, order_by: list | None = None, start: int | Column = 1) -> DataFrame:
     """Add ``key`` = start, start+1, ... in ``order_by`` order (any fixed order if None)."""
+    spark = df.sparkSession
     src = df.orderBy(*order_by) if order_by else df
-    src = cut_lineage(src)
-    src = src.withColumn("_kp", F.spark_partition_id()).withColumn("_km", F.monotonically_increasing_id())
-    stats = src.groupBy("_kp").agg(F.count(F.lit(1)).alias("_kn"), F.min("_km").alias("_k0"))
-    before = Window.orderBy("_kp").rowsBetween(Window.unboundedPreceding, -1)
-    stats = stats.withColumn("_koff", F.coalesce(F.sum("_kn").over(before), F.lit(0)))
+    path = scratch_path(spark, "keys")
+    src.write.mode("overwrite").parquet(path)
+    rows = spark.read.parquet(path)
+    cols = rows.columns
+    rows = rows.select(*cols, F.col("_metadata.file_name").alias("_kf"), F.col("_metadata.row_index").alias("_ki"))
+    stats = rows.groupBy("_kf").agg(F.count(F.lit(1)).alias("_kn"))
+    before = Window.orderBy("_kf").rowsBetween(Window.unboundedPreceding, -1)
+    stats = stats.withColumn("_koff", F.coalesce(F.sum("_kn").over(before), F.lit(0))).drop("_kn")
     start_col = start if isinstance(start, Column) else F.lit(int(start))
-    out = src.join(F.broadcast(stats.select("_kp", "_k0", "_koff")), "_kp")
-    out = out.withColumn(key, (start_col + F.col("_koff") + (F.col("_km") - F.col("_k0"))).cast("bigint"))
-    return out.drop("_kp", "_km", "_k0", "_koff")
+    out = rows.join(F.broadcast(stats), "_kf")
+    out = out.withColumn(key, (start_col + F.col("_koff") + F.col("_ki")).cast("bigint"))
+    return out.select(*cols, key)
 
 
 def next_key(target: DataFrame | None, key: str) -> int:

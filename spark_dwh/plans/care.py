@@ -150,9 +150,11 @@ def care_daily_load(spark: SparkSession, calls: DataFrame, state_dir: str, days_
             model.table(name).write.mode("overwrite").parquet(f"{root}/{version}/{name}")
         for name, keys in APPEND_TABLES.items():
             new = _only_new(model.table(name), state.get(name) if state else None, keys)
-            w = new.write.mode("append")
             if name.startswith("mart_"):
-                w = w.partitionBy("report_date")
+                # One writer per report day keeps one file per day partition.
+                w = new.repartition("report_date").write.mode("append").partitionBy("report_date")
+            else:
+                w = new.write.mode("append")
             w.parquet(f"{root}/{name}")
         commit(spark, root, n, version, through.isoformat())
         m = read_commits(spark, root)

@@ -12,6 +12,7 @@ from __future__ import annotations
 import datetime as dt
 from functools import cached_property
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -92,13 +93,18 @@ class RetailModel:
     def _prev(self, name: str) -> DataFrame | None:
         return self.state.get(name)
 
+    @staticmethod
+    def _reused(df: DataFrame) -> DataFrame:
+        """Keep a table read by several later tables (recomputed from lineage if evicted)."""
+        return df.persist(StorageLevel.MEMORY_AND_DISK)
+
     @cached_property
     def hub_clients(self) -> DataFrame:
         return vault.load_hub(self._prev("hub_clients"), self.clean_shop_clients, "client_id")
 
     @cached_property
     def hub_products(self) -> DataFrame:
-        return vault.load_hub(self._prev("hub_products"), self.clean_shop_products, "product_id")
+        return self._reused(vault.load_hub(self._prev("hub_products"), self.clean_shop_products, "product_id"))
 
     @cached_property
     def hub_orders(self) -> DataFrame:
@@ -118,18 +124,18 @@ class RetailModel:
 
     @cached_property
     def sat_clients(self) -> DataFrame:
-        return vault.load_satellite(self._prev("sat_clients"), self.clean_shop_clients, "client_id",
-                                    ["name", "email", "phone", "region"], "sat_clients")
+        return self._reused(vault.load_satellite(self._prev("sat_clients"), self.clean_shop_clients, "client_id",
+                                                 ["name", "email", "phone", "region"], "sat_clients"))
 
     @cached_property
     def sat_products(self) -> DataFrame:
-        return vault.load_satellite(self._prev("sat_products"), self.clean_shop_products, "product_id",
-                                    ["name", "category", "price"], "sat_products")
+        return self._reused(vault.load_satellite(self._prev("sat_products"), self.clean_shop_products,
+                                                 "product_id", ["name", "category", "price"], "sat_products"))
 
     @cached_property
     def sat_orders(self) -> DataFrame:
-        return vault.load_satellite(self._prev("sat_orders"), self.clean_shop_orders, "order_id",
-                                    ["order_date"], "sat_orders")
+        return self._reused(vault.load_satellite(self._prev("sat_orders"), self.clean_shop_orders, "order_id",
+                                                 ["order_date"], "sat_orders"))
 
     @cached_property
     def sat_warehouses(self) -> DataFrame:
@@ -145,8 +151,8 @@ class RetailModel:
 
     @cached_property
     def link_order_client(self) -> DataFrame:
-        return vault.load_link(self._prev("link_order_client"), self.clean_orders_so_far, "client_id",
-                               self.hub_clients)
+        return self._reused(vault.load_link(self._prev("link_order_client"), self.clean_orders_so_far,
+                                            "client_id", self.hub_clients))
 
     @cached_property
     def link_product_warehouse(self) -> DataFrame:
@@ -238,7 +244,9 @@ def retail_warehouse_load(spark: SparkSession, stage: dict[str, DataFrame], stat
         n = (manifest or {}).get("n", 0) + 1
         version = f"v{n:05d}"
         for name in STATE_TABLES:
-            model.table(name).write.mode("overwrite").parquet(f"{state_dir.rstrip('/')}/{version}/{name}")
+            path = f"{state_dir.rstrip('/')}/{version}/{name}"
+            model.table(name).write.mode("overwrite").parquet(path)
+            model.__dict__[name] = spark.read.parquet(path)
         commit(spark, state_dir, n, version, chunk[-1].isoformat())
         state, manifest = load_state(spark, state_dir, STATE_TABLES)
         done = chunk[-1]
