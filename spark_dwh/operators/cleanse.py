@@ -89,5 +89,5 @@ def first_extract_date(*stages: DataFrame) -> Column:
     return dates.agg(F.min("d")).first()[0]
 
 
-# The reference's e-mail check, matched case-insensitively and anchored at the very end.
+# The accepted e-mail shape, matched case-insensitively and anchored at the very end of the text.
 EMAIL_PATTERN = r"(?i)^[A-Za-z0-9._%+-]+@[A-Za-z0-9.-]+\.[A-Za-z]{2,}\z"

@@ -52,7 +52,7 @@ def fact_sales(stage_orders: DataFrame, clean_filter, link_op: DataFrame, link_o
                dim_product: DataFrame, dim_client: DataFrame, dim_warehouse: DataFrame) -> DataFrame:
     """One row per distinct staged order per warehouse holding its product.
 
-    The reference's grain repeats a sale once per holding warehouse, so the sum of
+    This grain repeats a sale once per holding warehouse, so the sum of
     ``sales_amount`` is not revenue.  Joins keyed by order run first; the fan-out to
     warehouses runs last so it multiplies the fewest rows.
     """
@@ -116,3 +116,21 @@ def fact_customer_activity(activities: DataFrame, link_oc: DataFrame, dim_date:
                    "activity_date")
              .select("date_key", "client_key", "order_key", "activity_type", "activity_details"))
     return assign_keys(facts, "activity_key").select("activity_key", *facts.columns)
+
+
+def order_revenue_by_month(stage_orders: DataFrame, clean_filter, sat_orders: DataFrame,
+                           sat_products: DataFrame) -> DataFrame:
+    """Revenue per order month and product category, counting each distinct staged order once.
+
+    Uses the open order date and the open product price and category, like the sales fact,
+    but without the per-warehouse repetition, so ``revenue`` is real revenue.
+    """
+    orders = (clean_filter(stage_orders)
+              .select("order_id", "client_id", "product_id", "order_date", "quantity").distinct())
+    dates = current(sat_orders).select("order_id", F.col("order_date").alias("open_date"))
+    prices = current(sat_products).select("product_id", "price", "category")
+    j = orders.join(dates, "order_id").join(prices, "product_id")
+    return (j.groupBy(F.trunc("open_date", "month").alias("month"), "category")
+            .agg(F.count_distinct("order_id").alias("n_orders"),
+                 F.sum("quantity").cast("bigint").alias("units"),
+                 F.sum(F.col("quantity") * F.col("price")).cast("decimal(20,2)").alias("revenue")))

@@ -184,3 +184,21 @@ def _read_state(spark: SparkSession, root: str, m: dict | None) -> dict[str, Dat
 
 def read_calls(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "care_calls")
+
+
+def care_api_job(spark: SparkSession, calls: DataFrame, out_dir: str) -> DataFrame:
+    """Apply the whole call log: write the three staging tables, the outcomes and a quarantine.
+
+    The quarantine holds every distinct call whose body was rejected, with its reason.
+    Returns the outcomes as written.
+    """
+    root = out_dir.rstrip("/")
+    model = CareModel(calls)
+    for entity in ("clients", "nurses", "requests"):
+        model.staging(entity).write.mode("overwrite").parquet(f"{root}/stg_{entity}")
+    typed = care.validate_payloads(calls)
+    (typed.filter(~F.col("valid")).select("call_id", "entity", "reason")
+     .join(care.distinct_calls(calls).select("call_id", "received_at", "method", "record_id", "body"), "call_id")
+     .write.mode("overwrite").parquet(f"{root}/quarantine"))
+    model.outcomes.write.mode("overwrite").parquet(f"{root}/outcomes")
+    return spark.read.parquet(f"{root}/outcomes")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from spark_dwh.operators import care
-from spark_dwh.plans.care import CareModel, care_daily_load, read_calls
+from spark_dwh.plans.care import CareModel, care_api_job, care_daily_load, read_calls
 from spark_dwh.session import scratch_path
 
 
@@ -18,7 +18,8 @@ def care_payload_validation(spark: SparkSession, root: str) -> DataFrame:
 
 
 def care_api_replay(spark: SparkSession, root: str) -> DataFrame:
-    return model(spark, root).outcomes
+    """The whole API job: staging tables, quarantine and outcomes written to a fresh folder."""
+    return care_api_job(spark, read_calls(spark, root), scratch_path(spark, "care_api"))
 
 
 def care_clients_staging(spark: SparkSession, root: str) -> DataFrame:

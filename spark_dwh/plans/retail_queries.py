@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spark_dwh.operators import quality, star, vault
+from spark_dwh.operators.cleanse import keep_orders
 from spark_dwh.operators.keys import assign_keys
 from spark_dwh.plans.retail import RetailModel, read_stage, retail_warehouse_load
 from spark_dwh.session import scratch_path
@@ -230,3 +231,8 @@ def retail_load(spark: SparkSession, root: str) -> DataFrame:
     """The whole retail job into a fresh state folder under the checkpoint root."""
     state_dir = scratch_path(spark, "retail")
     return retail_warehouse_load(spark, read_stage(spark, root), state_dir)
+
+
+def order_revenue_by_month(spark: SparkSession, root: str) -> DataFrame:
+    m = model(spark, root)
+    return star.order_revenue_by_month(m.stage["shop_orders"], keep_orders, m.sat_orders, m.sat_products)
