@@ -38,16 +38,23 @@ def load_satellite(sat: DataFrame | None, clean: DataFrame, key: str, attrs: lis
                       check=what)
 
 
-def load_link(link: DataFrame | None, clean_orders: DataFrame, other: str, hub_other: DataFrame) -> DataFrame:
+def link_pairs(clean_orders: DataFrame, other: str, pending: DataFrame | None = None) -> DataFrame:
+    """Distinct (order, other key) pairs of new cleansed orders, with their first load time,
+    merged with the pairs still waiting for their hub key from earlier loads."""
+    pairs = clean_orders.filter(F.col(other).isNotNull()).select("order_id", other, F.col("load_ts").alias("first_ts"))
+    if pending is not None:
+        pairs = pairs.unionByName(pending.select("order_id", other, "first_ts"))
+    return pairs.groupBy("order_id", other).agg(F.min("first_ts").alias("first_ts"))
+
+
+def load_link(link: DataFrame | None, pairs: DataFrame, other: str, hub_other: DataFrame) -> DataFrame:
     """(order, other key) pairs whose other key is in its hub.
 
     The load date is the first extract carrying the pair, or the extract that brought
-    the other key into its hub if that is later.  ``clean_orders`` must hold every
-    cleansed order so far, so a pair waiting for its hub key is added once it arrives.
-    Every cleansed order id is in the order hub by construction, so that hub needs no join.
+    the other key into its hub if that is later.  Pairs whose key is not in the hub yet
+    stay pending (see ``pending_pairs``) and are added once it arrives.  Every cleansed
+    order id is in the order hub by construction, so that hub needs no join.
     """
-    pairs = (clean_orders.filter(F.col(other).isNotNull())
-             .groupBy("order_id", other).agg(F.min("load_ts").alias("first_ts")))
     hub = hub_other.select(F.col("business_key").alias(other), F.col("load_date").alias("hub_ts"))
     rows = (pairs.join(hub, other, "inner")
             .select("order_id", other, F.greatest("first_ts", "hub_ts").alias("load_date"),
@@ -55,6 +62,11 @@ def load_link(link: DataFrame | None, clean_orders: DataFrame, other: str, hub_o
     return insert_if_absent(link, rows, ["order_id", other], order_by=["load_date"])
 
 
+def pending_pairs(pairs: DataFrame, other: str, hub_other: DataFrame) -> DataFrame:
+    """Pairs whose other key is not (yet) in its hub: the next load reconsiders only these."""
+    return pairs.join(hub_other.select(F.col("business_key").alias(other)), other, "left_anti")
+
+
 def rank_warehouses(warehouses: DataFrame) -> DataFrame:
     """Number warehouses by capacity, largest first (NULL capacity first), then id (NULL last).
 

@@ -32,6 +32,8 @@ STAR_TABLES = ["dim_date", "dim_product", "dim_client", "dim_warehouse", "dim_or
                "fact_sales", "fact_inventory", "fact_product_movement", "fact_customer_activity"]
 CLEAN_TABLES = ["clean_shop_clients", "clean_shop_products", "clean_shop_warehouses", "clean_shop_orders"]
 STATE_TABLES = VAULT_TABLES + STAR_TABLES
+# Bookkeeping kept between runs besides the target tables: link pairs waiting for a hub key.
+WORK_TABLES = ["pending_order_product", "pending_order_client"]
 
 
 def read_stage(spark: SparkSession, root: str) -> dict[str, DataFrame]:
@@ -86,8 +88,20 @@ class RetailModel:
         return cleanse.clean_warehouses(self.stage["shop_warehouses"], self.first_extract)
 
     @cached_property
-    def clean_orders_so_far(self) -> DataFrame:
-        return cleanse.clean_orders(self._window(self.stage["shop_orders"], cumulative=True))
+    def pairs_order_product(self) -> DataFrame:
+        return vault.link_pairs(self.clean_shop_orders, "product_id", self._prev("pending_order_product"))
+
+    @cached_property
+    def pairs_order_client(self) -> DataFrame:
+        return vault.link_pairs(self.clean_shop_orders, "client_id", self._prev("pending_order_client"))
+
+    @cached_property
+    def pending_order_product(self) -> DataFrame:
+        return vault.pending_pairs(self.pairs_order_product, "product_id", self.hub_products)
+
+    @cached_property
+    def pending_order_client(self) -> DataFrame:
+        return vault.pending_pairs(self.pairs_order_client, "client_id", self.hub_clients)
 
     # -- vault -------------------------------------------------------------------
     def _prev(self, name: str) -> DataFrame | None:
@@ -146,17 +160,17 @@ class RetailModel:
 
     @cached_property
     def link_order_product(self) -> DataFrame:
-        return vault.load_link(self._prev("link_order_product"), self.clean_orders_so_far, "product_id",
+        return vault.load_link(self._prev("link_order_product"), self.pairs_order_product, "product_id",
                                self.hub_products)
 
     @cached_property
     def link_order_client(self) -> DataFrame:
-        return self._reused(vault.load_link(self._prev("link_order_client"), self.clean_orders_so_far,
+        return self._reused(vault.load_link(self._prev("link_order_client"), self.pairs_order_client,
                                             "client_id", self.hub_clients))
 
     @cached_property
     def link_product_warehouse(self) -> DataFrame:
-        ext = self._window(extract_dates(self.stage), cumulative=True)
+        ext = self._window(extract_dates(self.stage))
         return vault.load_product_warehouse(self._prev("link_product_warehouse"),
                                             self._window(self.stage["shop_products"], cumulative=True),
                                             self.stage["shop_warehouses"], self.hub_products,
@@ -233,7 +247,7 @@ def retail_warehouse_load(spark: SparkSession, stage: dict[str, DataFrame], stat
     """
     first = cleanse.first_extract_date(*[stage[n] for n in EXTRACT_TABLES])
     dates = [r[0] for r in extract_dates(stage).orderBy("extract_date").collect()]
-    state, manifest = load_state(spark, state_dir, STATE_TABLES)
+    state, manifest = load_state(spark, state_dir, STATE_TABLES + WORK_TABLES)
     done = dt.date.fromisoformat(manifest["through"]) if manifest else None
     pending = [d for d in dates if done is None or d > done]
     step = extracts_per_run or max(len(pending), 1)
@@ -243,12 +257,12 @@ def retail_warehouse_load(spark: SparkSession, stage: dict[str, DataFrame], stat
         model = RetailModel(stage, state, after=done, through=chunk[-1], first_extract=first)
         n = (manifest or {}).get("n", 0) + 1
         version = f"v{n:05d}"
-        for name in STATE_TABLES:
+        for name in STATE_TABLES + WORK_TABLES:
             path = f"{state_dir.rstrip('/')}/{version}/{name}"
             model.table(name).write.mode("overwrite").parquet(path)
             model.__dict__[name] = spark.read.parquet(path)
         commit(spark, state_dir, n, version, chunk[-1].isoformat())
-        state, manifest = load_state(spark, state_dir, STATE_TABLES)
+        state, manifest = load_state(spark, state_dir, STATE_TABLES + WORK_TABLES)
         done = chunk[-1]
         runs += 1
     if state is None:
