@@ -11,6 +11,7 @@ very large number of messages is spread over many (user, day) tasks.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -76,7 +77,8 @@ def intake_forms(messages: DataFrame, trigger: str = TRIGGER) -> DataFrame:
     """Completed forms: one row per service message that finishes a form."""
     m = _segments(care_messages(messages), trigger).filter(F.col("seg").isNotNull())
     cands = (m.filter((F.col("pos") != F.col("seg")) & ~F.col("text").isin(*COMMANDS))
-             .withColumn("region", region_value(F.col("stripped"))))
+             .withColumn("region", region_value(F.col("stripped")))
+             .persist(StorageLevel.MEMORY_AND_DISK))
     segs = cands.select("user_id", "seg").distinct()
     segs = _first_after(cands, segs, None, F.lit(True), "s_name")
     segs = _first_after(cands, segs, "s_name", phone_ok(F.col("stripped")), "s_phone")

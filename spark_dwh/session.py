@@ -60,11 +60,12 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Reliable checkpoint: materialise ``df`` in the shared checkpoint folder.
+    """Reliable checkpoint of ``df`` in the shared checkpoint folder.
 
-    Used where a plan would otherwise be evaluated twice with possibly different
-    results (key assignment), or where a long lineage would be recomputed after an
-    executor loss.
+    Used where a result feeds several later steps or a long lineage would otherwise be
+    recomputed after an executor loss.  Unlike a table written and read back, the
+    checkpoint keeps the result's partitioning, so a following aggregation on the same
+    keys needs no shuffle.
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
