@@ -118,7 +118,10 @@ def replay(calls: DataFrame) -> DataFrame:
     is_create = (F.col("method") == "POST") & F.col("valid") & F.col("record_id").isNotNull()
     is_delete = F.col("method") == "DELETE"
     typed = typed.withColumn("_mark", F.when(is_create, F.lit(True)).when(is_delete, F.lit(False)))
-    rec = Window.partitionBy("entity", "record_id").orderBy("received_at", "call_id")
+    # Calls without a record id never touch a stored record, so each is its own group
+    # rather than all of them meeting in one task.
+    typed = typed.withColumn("_solo", F.when(F.col("record_id").isNull(), F.col("call_id")))
+    rec = Window.partitionBy("entity", "record_id", "_solo").orderBy("received_at", "call_id")
     before = rec.rowsBetween(Window.unboundedPreceding, -1)
     upto = rec.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     stored = F.coalesce(F.last("_mark", ignorenulls=True).over(before), F.lit(False))

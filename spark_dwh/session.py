@@ -42,7 +42,10 @@ def checkpoint_root(spark: SparkSession) -> str:
     sc = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
+        if not sc.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
+        # Spark runs in this one process, so a fresh local folder is shared by every task.
+        root = tempfile.mkdtemp(prefix="run-")
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(root)
     return root
