@@ -34,7 +34,7 @@ COLUMNS_OF = {"clients": ["name", "phone", "region_id"],
 DIM_OPEN_END = dt.date(2999, 12, 31)
 
 _INT_TYPES = ["TINYINT", "SMALLINT", "INT", "BIGINT"]
-_NUMERIC_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+_NUMERIC_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def _field(v: Column, name: str) -> tuple[Column, Column, Column, Column]:
@@ -50,10 +50,10 @@ def _convert(kind: Column, text: Column, typ: str) -> Column:
     if typ == "string":
         return F.when(kind == "STRING", text)
     if typ == "integer":
-        ok = kind.isin(*_INT_TYPES) | ((kind == "STRING") & text.rlike(r"^[+-]?[0-9]+$"))
+        ok = kind.isin(*_INT_TYPES) | ((kind == "STRING") & text.rlike(r"^[+-]?[0-9]+\z"))
         return F.when(ok, text.try_cast("bigint"))
     if typ == "date":
-        ok = (kind == "STRING") & text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$")
+        ok = (kind == "STRING") & text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z")
         return F.when(ok, F.try_to_date(text, "yyyy-MM-dd"))
     if typ == "number":
         is_num = kind.startswith(F.lit("DECIMAL")) | kind.isin("DOUBLE", "FLOAT", *_INT_TYPES)

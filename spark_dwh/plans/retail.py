@@ -107,10 +107,16 @@ class RetailModel:
     def _prev(self, name: str) -> DataFrame | None:
         return self.state.get(name)
 
-    @staticmethod
-    def _reused(df: DataFrame) -> DataFrame:
+    def _reused(self, df: DataFrame) -> DataFrame:
         """Keep a table read by several later tables (recomputed from lineage if evicted)."""
-        return df.persist(StorageLevel.MEMORY_AND_DISK)
+        kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+        self.__dict__.setdefault("_kept", []).append(kept)
+        return kept
+
+    def release(self) -> None:
+        """Drop the cached copies once the run's tables are written."""
+        for df in self.__dict__.pop("_kept", []):
+            df.unpersist()
 
     @cached_property
     def hub_clients(self) -> DataFrame:
@@ -262,6 +268,7 @@ def retail_warehouse_load(spark: SparkSession, stage: dict[str, DataFrame], stat
             model.table(name).write.mode("overwrite").parquet(path)
             model.__dict__[name] = spark.read.parquet(path)
         commit(spark, state_dir, n, version, chunk[-1].isoformat())
+        model.release()
         state, manifest = load_state(spark, state_dir, STATE_TABLES + WORK_TABLES)
         done = chunk[-1]
         runs += 1

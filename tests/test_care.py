@@ -89,3 +89,31 @@ def test_client_changes_against_previous_day(spark):
                                         "record_id long, body string")
     got = {(r["client_id"], r["change_type"]) for r in CareModel(calls).client_changes().collect()}
     assert got == {(1, "changed"), (2, "new")}
+
+
+def test_payload_edge_forms(spark):
+    # Made-up request bodies: numbers as text, trailing line breaks, decimals where integers belong.
+    bodies = {
+        1: '{"name": "A", "phone": "+1", "region_id": "12"}',
+        2: '{"name": "A", "phone": "+1", "region_id": "12\\n"}',
+        3: '{"name": "A", "phone": "+1", "region_id": 7.0}',
+        4: '{"name": "A", "phone": 5, "region_id": 1}',
+        5: '{"name": null, "phone": "+1", "region_id": 1}',
+        6: '{"phone": "+1", "region_id": 1, "extra": 1}',
+        7: '{"name": "A", "phone": "+1", "region_id": 99999999999999999999}',
+    }
+    rows = [(i, dt.datetime(2025, 1, 1), "clients", "POST", i, b) for i, b in bodies.items()]
+    rows.append((8, dt.datetime(2025, 1, 1), "requests", "POST", 8,
+                 '{"client_id": 1, "nurse_id": "0", "service_date": "2025-02-30", "status": "x", "service_cost": 1}'))
+    rows.append((9, dt.datetime(2025, 1, 1), "requests", "POST", 9,
+                 '{"client_id": 1, "nurse_id": 0, "service_date": "2025-02-03", "status": "x", "service_cost": "2.675"}'))
+    calls = spark.createDataFrame(rows, "call_id long, received_at timestamp_ntz, entity string, method string, "
+                                        "record_id long, body string")
+    got = {r["call_id"]: (r["reason"], r["region_id"], r["service_cost"]) for r in care.validate_payloads(calls).collect()}
+    from decimal import Decimal
+    assert got == {1: (None, 12, None), 2: ("type:region_id", None, None), 3: ("type:region_id", None, None),
+                   4: ("type:phone", None, None), 5: ("missing:name", None, None), 6: ("missing:name", None, None),
+                   7: ("type:region_id", None, None), 8: ("type:service_date", None, None),
+                   9: (None, None, Decimal("2.68"))}
+    for cid, body in bodies.items():
+        assert brute.validate("clients", body)[0] == got[cid][0]
