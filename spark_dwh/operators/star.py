@@ -68,7 +68,7 @@ def fact_sales(stage_orders: DataFrame, clean_filter, link_op: DataFrame, link_o
              .join(prod, "product_id")
              .join(dim_client.select("client_id", "client_key"), "client_id")
              .join(link_pw.select("product_id", "warehouse_id"), "product_id")
-             .join(F.broadcast(dim_warehouse.select("warehouse_id", "warehouse_key")), "warehouse_id"))
+             .join(dim_warehouse.select("warehouse_id", "warehouse_key"), "warehouse_id"))
     facts = facts.select("date_key", "product_key", "client_key", "warehouse_key", "quantity",
                          (F.col("quantity") * F.col("price")).cast("decimal(10,2)").alias("sales_amount"))
     return assign_keys(facts, "sales_key").select("sales_key", *facts.columns)
@@ -84,7 +84,7 @@ def fact_inventory(stock: DataFrame, dim_date: DataFrame, dim_product: DataFrame
     facts = (stock.join(F.broadcast(dim_date.select(F.col("date_value").alias("inventory_date"), "date_key")),
                         "inventory_date")
              .join(dim_product.select("product_id", "product_key"), "product_id")
-             .join(F.broadcast(dim_warehouse.select("warehouse_id", "warehouse_key")), "warehouse_id")
+             .join(dim_warehouse.select("warehouse_id", "warehouse_key"), "warehouse_id")
              .select("date_key", "product_key", "warehouse_key", "quantity_on_hand", "quantity_reserved"))
     return assign_keys(facts, "inventory_key").select("inventory_key", *facts.columns)
 
@@ -93,10 +93,10 @@ def fact_product_movement(moves: DataFrame, dim_date: DataFrame, dim_product: Da
                           dim_warehouse: DataFrame) -> DataFrame:
     """Each transfer mapped to date, product, source and destination keys (the warehouse dimension twice)."""
     wh = dim_warehouse.select("warehouse_id", "warehouse_key")
-    src = F.broadcast(wh.select(F.col("warehouse_id").alias("source_warehouse_id"),
-                                F.col("warehouse_key").alias("source_warehouse_key")))
-    dst = F.broadcast(wh.select(F.col("warehouse_id").alias("destination_warehouse_id"),
-                                F.col("warehouse_key").alias("destination_warehouse_key")))
+    src = wh.select(F.col("warehouse_id").alias("source_warehouse_id"),
+                    F.col("warehouse_key").alias("source_warehouse_key"))
+    dst = wh.select(F.col("warehouse_id").alias("destination_warehouse_id"),
+                    F.col("warehouse_key").alias("destination_warehouse_key"))
     facts = (moves.join(F.broadcast(dim_date.select(F.col("date_value").alias("movement_date"), "date_key")),
                         "movement_date")
              .join(dim_product.select("product_id", "product_key"), "product_id")

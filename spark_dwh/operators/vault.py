@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spark_dwh.operators.incremental import assert_no_conflicts, insert_if_absent, scd2_merge
+from spark_dwh.operators.keys import assign_keys
 
 # Satellite versions that are still current end at this instant.
 OPEN_END = dt.datetime(9999, 12, 31, 23, 59, 59)
@@ -70,10 +71,11 @@ def pending_pairs(pairs: DataFrame, other: str, hub_other: DataFrame) -> DataFra
 def rank_warehouses(warehouses: DataFrame) -> DataFrame:
     """Number warehouses by capacity, largest first (NULL capacity first), then id (NULL last).
 
-    The warehouse list is a small fixed table, so one ordered window is enough.
+    Ranks are dense keys from a parallel sort, so no single task holds the whole list.
     """
-    w = Window.orderBy(F.desc_nulls_first("capacity"), F.asc_nulls_last("warehouse_id"))
-    return warehouses.select("warehouse_id", "capacity", F.row_number().over(w).alias("capacity_rank"))
+    order = [F.desc_nulls_first("capacity"), F.asc_nulls_last("warehouse_id")]
+    return assign_keys(warehouses.select("warehouse_id", "capacity"), "capacity_rank", order) \
+        .select("warehouse_id", "capacity", F.col("capacity_rank").cast("int"))
 
 
 def load_product_warehouse(link: DataFrame | None, raw_products: DataFrame, raw_warehouses: DataFrame,
@@ -98,16 +100,27 @@ def load_product_warehouse(link: DataFrame | None, raw_products: DataFrame, raw_
         rows = first_seen.limit(0).select("product_id", F.lit(None).cast("bigint").alias("warehouse_id"),
                                           F.lit(None).cast("timestamp_ntz").alias("load_date"))
     else:
+        # A product among the lowest max_cap ids at any extract is among them in its own first
+        # extract, so each first extract keeps at most max_cap products before the expansion.
+        first_seen = (first_seen.withColumn("r0", F.row_number().over(
+                          Window.partitionBy("first_extract").orderBy("product_id")))
+                      .filter(F.col("r0") <= max_cap).drop("r0"))
         per_extract = first_seen.join(ext, F.col("e") >= F.col("first_extract"))
         ranked = (per_extract.withColumn("rank", F.row_number().over(Window.partitionBy("e").orderBy("product_id")))
                   .filter(F.col("rank") <= max_cap))
+        ranks_in = ranked.groupBy("e").agg(F.max("rank").alias("n_e"))
         hubp = hub_products.select(F.col("business_key").alias("product_id"), F.col("load_date").alias("hub_p"))
         ranked = (ranked.join(hubp, "product_id")
                   .filter(F.col("hub_p") <= F.col("e").cast("timestamp_ntz")))
         hubw = hub_warehouses.select(F.col("business_key").alias("warehouse_id"), F.col("load_date").alias("hub_w"))
-        whs = F.broadcast(wh.join(hubw, "warehouse_id"))
-        rows = (ranked.join(whs, (F.col("rank") <= F.col("capacity"))
-                            & (F.col("hub_w") <= F.col("e").cast("timestamp_ntz")))
+        # Each warehouse known at E asks for ranks 1..min(capacity, ranks at E); an equi-join on
+        # (E, rank) then finds the product, so the work is the size of the holdings themselves.
+        slots = (wh.join(hubw, "warehouse_id").join(F.broadcast(ranks_in), F.col("hub_w") <= F.col("e").cast("timestamp_ntz"))
+                 .select("warehouse_id", "e", F.explode(F.sequence(F.lit(1).cast("bigint"),
+                                                                    F.least(F.col("capacity").cast("bigint"),
+                                                                            F.col("n_e").cast("bigint")))).alias("rank")))
+        rows = (ranked.select("product_id", "e", F.col("rank").cast("bigint").alias("rank"))
+                .join(slots, ["e", "rank"])
                 .groupBy("product_id", "warehouse_id").agg(F.min("e").cast("timestamp_ntz").alias("load_date")))
     rows = rows.withColumn("record_source", F.lit(RECORD_SOURCE))
     return insert_if_absent(link, rows, ["product_id", "warehouse_id"], order_by=["load_date"])

@@ -119,3 +119,45 @@ def test_edge_cleansing_rules(spark):
         "extract_date", F.lit(dt.date(2025, 1, 1)))
     got = sorted((r["product_id"], r["category"]) for r in cleanse.clean_products(products).collect())
     assert got == [(1, "Unknown"), (3, "books")]
+
+
+def test_product_warehouse_link_when_capacity_is_below_product_count(spark):
+    # Small made-up extracts: more new products per extract than the largest capacity, lower ids
+    # arriving later (pushing earlier products out), a product outside its hub and a warehouse
+    # with no capacity.
+    days = [dt.date(2025, 1, d) for d in (1, 8, 15)]
+    prods = [(p, days[0]) for p in (10, 11, 12, 13, 14)] + [(p, days[1]) for p in (3, 4, 20, 21)] \
+        + [(p, days[2]) for p in (1, 2, 11)] + [(None, days[2])]
+    warehouses = [(1, 2), (2, 3), (3, 0), (4, 1)]
+    raw_p = spark.createDataFrame(prods, "product_id long, extract_date date")
+    raw_w = spark.createDataFrame(warehouses, "warehouse_id long, capacity int")
+    ts = {d: dt.datetime.combine(d, dt.time()) for d in days}
+    first = {}
+    for p, d in prods:
+        if p is not None:
+            first[p] = min(first.get(p, d), d)
+    hub_rows = [(p, ts[d]) for p, d in first.items() if p != 2]
+    hub_p = spark.createDataFrame(hub_rows, "business_key long, load_date timestamp_ntz")
+    hub_w = spark.createDataFrame([(w, ts[days[0]]) for w, c in warehouses if c > 0],
+                                  "business_key long, load_date timestamp_ntz")
+    extracts = spark.createDataFrame([(d,) for d in days], "extract_date date")
+    got = {(r["product_id"], r["warehouse_id"]): r["load_date"]
+           for r in vault.load_product_warehouse(None, raw_p, raw_w, hub_p, hub_w, extracts).collect()}
+    hub = dict(hub_rows)
+    want = {}
+    for e in days:
+        ids = sorted(p for p, d in first.items() if d <= e)
+        for rank, p in enumerate(ids, start=1):
+            if p not in hub or hub[p] > ts[e]:
+                continue
+            for w, cap in warehouses:
+                if rank <= cap and (p, w) not in want:
+                    want[(p, w)] = ts[e]
+    assert got == want and want
+
+
+def test_warehouse_capacity_rank_orders_nulls_like_the_listing(spark):
+    rows = [(5, 10), (2, None), (None, 10), (7, 30), (1, 10), (None, None)]
+    df = spark.createDataFrame(rows, "warehouse_id long, capacity int")
+    got = sorted((r["capacity_rank"], r["warehouse_id"], r["capacity"]) for r in vault.rank_warehouses(df).collect())
+    assert got == [(1, 2, None), (2, None, None), (3, 7, 30), (4, 1, 10), (5, 5, 10), (6, None, 10)]
