@@ -78,6 +78,11 @@ def rank_warehouses(warehouses: DataFrame) -> DataFrame:
         .select("warehouse_id", "capacity", F.col("capacity_rank").cast("int"))
 
 
+# Largest warehouse count joined to ranked products by broadcast; above it, rank slots are
+# expanded and joined on (extract, rank).
+BROADCAST_WAREHOUSES = 100_000
+
+
 def load_product_warehouse(link: DataFrame | None, raw_products: DataFrame, raw_warehouses: DataFrame,
                            hub_products: DataFrame, hub_warehouses: DataFrame, extracts: DataFrame) -> DataFrame:
     """Give every warehouse the ``capacity`` lowest product ids seen by each extract.
@@ -91,7 +96,7 @@ def load_product_warehouse(link: DataFrame | None, raw_products: DataFrame, raw_
     """
     wh = raw_warehouses.filter(F.col("warehouse_id").isNotNull()).select("warehouse_id", "capacity").distinct()
     assert_no_conflicts(wh, ["warehouse_id"], ["capacity"], "shop_warehouses capacity")
-    max_cap = wh.agg(F.max("capacity")).first()[0]
+    max_cap, n_wh = wh.agg(F.max("capacity"), F.count(F.lit(1))).first()
     wh = wh.filter(F.col("capacity") > 0)
     first_seen = (raw_products.filter(F.col("product_id").isNotNull())
                   .groupBy("product_id").agg(F.min("extract_date").alias("first_extract")))
@@ -113,14 +118,20 @@ def load_product_warehouse(link: DataFrame | None, raw_products: DataFrame, raw_
         ranked = (ranked.join(hubp, "product_id")
                   .filter(F.col("hub_p") <= F.col("e").cast("timestamp_ntz")))
         hubw = hub_warehouses.select(F.col("business_key").alias("warehouse_id"), F.col("load_date").alias("hub_w"))
-        # Each warehouse known at E asks for ranks 1..min(capacity, ranks at E); an equi-join on
-        # (E, rank) then finds the product, so the work is the size of the holdings themselves.
-        slots = (wh.join(hubw, "warehouse_id").join(F.broadcast(ranks_in), F.col("hub_w") <= F.col("e").cast("timestamp_ntz"))
-                 .select("warehouse_id", "e", F.explode(F.sequence(F.lit(1).cast("bigint"),
-                                                                    F.least(F.col("capacity").cast("bigint"),
-                                                                            F.col("n_e").cast("bigint")))).alias("rank")))
-        rows = (ranked.select("product_id", "e", F.col("rank").cast("bigint").alias("rank"))
-                .join(slots, ["e", "rank"])
-                .groupBy("product_id", "warehouse_id").agg(F.min("e").cast("timestamp_ntz").alias("load_date")))
+        known = wh.join(hubw, "warehouse_id")
+        if n_wh <= BROADCAST_WAREHOUSES:
+            # A counted, small warehouse list: every ranked product meets it in a broadcast join.
+            held = ranked.join(F.broadcast(known), (F.col("rank") <= F.col("capacity"))
+                               & (F.col("hub_w") <= F.col("e").cast("timestamp_ntz")))
+        else:
+            # Each warehouse known at E asks for ranks 1..min(capacity, ranks at E); an equi-join
+            # on (E, rank) then finds the product, so the work is the size of the holdings.
+            slots = (known.join(F.broadcast(ranks_in), F.col("hub_w") <= F.col("e").cast("timestamp_ntz"))
+                     .select("warehouse_id", "e",
+                             F.explode(F.sequence(F.lit(1).cast("bigint"),
+                                                  F.least(F.col("capacity").cast("bigint"),
+                                                          F.col("n_e").cast("bigint")))).alias("rank")))
+            held = ranked.select("product_id", "e", F.col("rank").cast("bigint").alias("rank")).join(slots, ["e", "rank"])
+        rows = held.groupBy("product_id", "warehouse_id").agg(F.min("e").cast("timestamp_ntz").alias("load_date"))
     rows = rows.withColumn("record_source", F.lit(RECORD_SOURCE))
     return insert_if_absent(link, rows, ["product_id", "warehouse_id"], order_by=["load_date"])

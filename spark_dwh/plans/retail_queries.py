@@ -159,7 +159,10 @@ def orphan_keys_report(spark: SparkSession, root: str) -> DataFrame:
 
 def ordered_client_listing(spark: SparkSession, root: str) -> DataFrame:
     clients = read_stage(spark, root)["shop_clients"]
-    listed = assign_keys(clients, "position", order_by=[F.asc_nulls_last("client_id"), F.asc("extract_date")])
+    # Rows equal in (client_id, extract_date) may take their positions in any order; the row
+    # hash as a last sort key lets the range sort split one client's many rows over tasks.
+    listed = assign_keys(clients, "position", order_by=[F.asc_nulls_last("client_id"), F.asc("extract_date"),
+                                                        F.xxhash64(*clients.columns)])
     return listed.select("position", *clients.columns)
 
 

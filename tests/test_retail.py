@@ -121,7 +121,8 @@ def test_edge_cleansing_rules(spark):
     assert got == [(1, "Unknown"), (3, "books")]
 
 
-def test_product_warehouse_link_when_capacity_is_below_product_count(spark):
+@pytest.mark.parametrize("broadcast_limit", [100_000, 0])
+def test_product_warehouse_link_when_capacity_is_below_product_count(spark, monkeypatch, broadcast_limit):
     # Small made-up extracts: more new products per extract than the largest capacity, lower ids
     # arriving later (pushing earlier products out), a product outside its hub and a warehouse
     # with no capacity.
@@ -141,6 +142,7 @@ def test_product_warehouse_link_when_capacity_is_below_product_count(spark):
     hub_w = spark.createDataFrame([(w, ts[days[0]]) for w, c in warehouses if c > 0],
                                   "business_key long, load_date timestamp_ntz")
     extracts = spark.createDataFrame([(d,) for d in days], "extract_date date")
+    monkeypatch.setattr(vault, "BROADCAST_WAREHOUSES", broadcast_limit)
     got = {(r["product_id"], r["warehouse_id"]): r["load_date"]
            for r in vault.load_product_warehouse(None, raw_p, raw_w, hub_p, hub_w, extracts).collect()}
     hub = dict(hub_rows)
@@ -161,3 +163,14 @@ def test_warehouse_capacity_rank_orders_nulls_like_the_listing(spark):
     df = spark.createDataFrame(rows, "warehouse_id long, capacity int")
     got = sorted((r["capacity_rank"], r["warehouse_id"], r["capacity"]) for r in vault.rank_warehouses(df).collect())
     assert got == [(1, 2, None), (2, None, None), (3, 7, 30), (4, 1, 10), (5, 5, 10), (6, None, 10)]
+
+
+def test_ordered_client_listing_keeps_every_row_in_key_order(spark, data_dir):
+    from spark_dwh.plans import retail_queries
+    root = f"{data_dir}/odd"
+    got = sorted((tuple(r) for r in retail_queries.ordered_client_listing(spark, root).collect()), key=lambda r: r[0])
+    staged = [tuple(r) for r in read_stage(spark, root)["shop_clients"].collect()]
+    assert [r[0] for r in got] == list(range(1, len(staged) + 1))
+    assert sorted(map(repr, (r[1:] for r in got))) == sorted(map(repr, staged))
+    blocks = [(r[1] is None, r[1] or 0, r[-1]) for r in got]
+    assert blocks == sorted(blocks)
