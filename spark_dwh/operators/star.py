@@ -10,6 +10,16 @@ from spark_dwh.operators.keys import assign_keys, extend_keys
 from spark_dwh.operators.vault import OPEN_END
 
 
+# Largest dimension (in rows) joined to a fact by broadcast; larger ones are shuffled.
+BROADCAST_DIM_ROWS = 1_000_000
+
+
+def counted_broadcast(dim: DataFrame, max_rows: int | None = None) -> DataFrame:
+    """``dim`` marked for broadcast when a count proves it small, else left to the planner."""
+    limit = BROADCAST_DIM_ROWS if max_rows is None else max_rows
+    return F.broadcast(dim) if dim.limit(limit + 1).count() <= limit else dim
+
+
 def current(sat: DataFrame) -> DataFrame:
     """Open satellite versions, compared by calendar day so that a 23:59:59 end counts."""
     return open_versions(sat, OPEN_END)
@@ -64,11 +74,11 @@ def fact_sales(stage_orders: DataFrame, clean_filter, link_op: DataFrame, link_o
     prod = (dim_product.select("product_id", "product_key")
             .join(current(sat_products).select("product_id", "price"), "product_id"))
     facts = (orders.join(open_date, "order_id")
-             .join(F.broadcast(dim_date.select("date_value", "date_key")), "date_value")
+             .join(counted_broadcast(dim_date.select("date_value", "date_key")), "date_value")
              .join(prod, "product_id")
              .join(dim_client.select("client_id", "client_key"), "client_id")
              .join(link_pw.select("product_id", "warehouse_id"), "product_id")
-             .join(dim_warehouse.select("warehouse_id", "warehouse_key"), "warehouse_id"))
+             .join(counted_broadcast(dim_warehouse.select("warehouse_id", "warehouse_key")), "warehouse_id"))
     facts = facts.select("date_key", "product_key", "client_key", "warehouse_key", "quantity",
                          (F.col("quantity") * F.col("price")).cast("decimal(10,2)").alias("sales_amount"))
     return assign_keys(facts, "sales_key").select("sales_key", *facts.columns)
@@ -81,10 +91,10 @@ def fact_inventory(stock: DataFrame, dim_date: DataFrame, dim_product: DataFrame
     Dimension members come from satellites, each of which always has one open version,
     so membership in the dimension implies an open version.
     """
-    facts = (stock.join(F.broadcast(dim_date.select(F.col("date_value").alias("inventory_date"), "date_key")),
+    facts = (stock.join(counted_broadcast(dim_date.select(F.col("date_value").alias("inventory_date"), "date_key")),
                         "inventory_date")
              .join(dim_product.select("product_id", "product_key"), "product_id")
-             .join(dim_warehouse.select("warehouse_id", "warehouse_key"), "warehouse_id")
+             .join(counted_broadcast(dim_warehouse.select("warehouse_id", "warehouse_key")), "warehouse_id")
              .select("date_key", "product_key", "warehouse_key", "quantity_on_hand", "quantity_reserved"))
     return assign_keys(facts, "inventory_key").select("inventory_key", *facts.columns)
 
@@ -92,12 +102,12 @@ def fact_inventory(stock: DataFrame, dim_date: DataFrame, dim_product: DataFrame
 def fact_product_movement(moves: DataFrame, dim_date: DataFrame, dim_product: DataFrame,
                           dim_warehouse: DataFrame) -> DataFrame:
     """Each transfer mapped to date, product, source and destination keys (the warehouse dimension twice)."""
-    wh = dim_warehouse.select("warehouse_id", "warehouse_key")
+    wh = counted_broadcast(dim_warehouse.select("warehouse_id", "warehouse_key"))
     src = wh.select(F.col("warehouse_id").alias("source_warehouse_id"),
                     F.col("warehouse_key").alias("source_warehouse_key"))
     dst = wh.select(F.col("warehouse_id").alias("destination_warehouse_id"),
                     F.col("warehouse_key").alias("destination_warehouse_key"))
-    facts = (moves.join(F.broadcast(dim_date.select(F.col("date_value").alias("movement_date"), "date_key")),
+    facts = (moves.join(counted_broadcast(dim_date.select(F.col("date_value").alias("movement_date"), "date_key")),
                         "movement_date")
              .join(dim_product.select("product_id", "product_key"), "product_id")
              .join(src, "source_warehouse_id").join(dst, "destination_warehouse_id")
@@ -112,7 +122,7 @@ def fact_customer_activity(activities: DataFrame, link_oc: DataFrame, dim_date:
     facts = (activities.join(dim_order.select("order_id", "order_key"), "order_id")
              .join(link_oc.select("order_id", "client_id"), "order_id")
              .join(dim_client.select("client_id", "client_key"), "client_id")
-             .join(F.broadcast(dim_date.select(F.col("date_value").alias("activity_date"), "date_key")),
+             .join(counted_broadcast(dim_date.select(F.col("date_value").alias("activity_date"), "date_key")),
                    "activity_date")
              .select("date_key", "client_key", "order_key", "activity_type", "activity_details"))
     return assign_keys(facts, "activity_key").select("activity_key", *facts.columns)
