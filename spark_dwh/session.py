@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import os
+import shutil
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -52,14 +54,12 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
-    """A fresh folder below the checkpoint root for one job's intermediate tables."""
-    root = checkpoint_root(spark)
-    if "://" in root and not root.startswith("file:"):
-        import uuid
-        return f"{root.rstrip('/')}/{name}-{uuid.uuid4().hex}"
-    local = root[len("file:"):] if root.startswith("file:") else root
-    os.makedirs(local, exist_ok=True)
-    return tempfile.mkdtemp(prefix=f"{name}-", dir=local)
+    """A fresh path below the checkpoint root for one job's intermediate table.
+
+    Only the name is made here; Spark's writers create the folder in whatever file system
+    the root names.
+    """
+    return f"{checkpoint_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
@@ -81,21 +81,13 @@ def ship_package(spark: SparkSession) -> None:
     """Make this package importable in Python workers (once per Spark application).
 
     Operators that run Python in tasks (``mapInPandas``, ``applyInPandas``, Pandas UDFs)
-    reference their functions by module name, so the workers need the package.  It is
-    zipped into the shared checkpoint folder and added with ``addPyFile``.
+    reference their functions by module name, so the workers need the package.  The archive
+    is built in the driver's temporary folder; ``addPyFile`` sends it to every executor.
     """
     sc = spark.sparkContext
-    app = sc.applicationId
-    if app in _SHIPPED:
+    if sc.applicationId in _SHIPPED:
         return
-    import zipfile
-    pkg_dir = os.path.dirname(os.path.abspath(__file__))
-    target = os.path.join(scratch_path(spark, "pyfiles"), "spark_dwh.zip")
-    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
-        for base, _, files in os.walk(pkg_dir):
-            for f in files:
-                if f.endswith(".py"):
-                    full = os.path.join(base, f)
-                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
-    sc.addPyFile(target)
-    _SHIPPED.add(app)
+    package = os.path.dirname(os.path.abspath(__file__))
+    base = os.path.join(tempfile.mkdtemp(prefix="pyfiles-"), "spark_dwh")
+    sc.addPyFile(shutil.make_archive(os.path.abspath(base), "zip", os.path.dirname(package), os.path.basename(package)))
+    _SHIPPED.add(sc.applicationId)
