@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spark_dwh.llm import byte_bpe, minhash_dedup, mixing, pii, quality_rules
+from spark_dwh.llm import byte_bpe, exact_search, minhash_dedup, mixing, pii, quality_rules, secrets_crf, token_counts, toxicity, wrappers
 from spark_dwh.sources.tables import read_table
 
 
@@ -55,3 +55,48 @@ def personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
               for k, kind in enumerate(pii.PATTERNS)]
     return found.select("doc_id", *counts, F.sha2(_listed("spans", pii.KINDS, len(pii.PATTERNS)), 256).alias("base_sha256"),
                         _listed("spans", pii.KINDS, len(pii.KINDS)).alias("spans"))
+
+
+def toxic_documents(spark: SparkSession, sf_dir: str, threshold: float = 0.7) -> DataFrame:
+    """Toxicity score of every document; a third of the documents, by a checksum of the id, is held out of training."""
+    docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1, F.lit(False))
+    labels = read_table(spark, sf_dir, "labels").select("doc_id", F.col("toxic").alias("label")).where(~held_out)
+    model = toxicity.fit(docs.join(labels, "doc_id"))
+    return toxicity.score(docs, model).select("doc_id", held_out.alias("held_out"), "score",
+                                              (F.col("score") >= threshold).cast("int").alias("predicted"))
+
+
+def unigram_token_counts(spark: SparkSession, sf_dir: str, pieces: str | None = None) -> DataFrame:
+    """Unigram tokens of every document; ``pieces`` is a SentencePiece file, by default piece_bpe_32k.model in TOKENIZER_DIR."""
+    pieces = pieces or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return token_counts.count_tokens(read_table(spark, sf_dir, "documents").select("doc_id", "text"),
+                                     token_counts.read_pieces(pieces))
+
+
+def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The ten best matches of every hundredth vector among all others, on components in 1/1024 steps."""
+    vectors = read_table(spark, sf_dir, "embeddings").where(
+        "forall(embedding, x -> x is not null and not isnan(x) and abs(x) < double('infinity'))").select(
+        F.col("vec_id").alias("id"), F.transform("embedding", lambda x: F.floor(1024 * x.cast("double"))).alias("vector"))
+    return exact_search.top_k(vectors.where("id % 100 = 0"), vectors).select(
+        "query_id", "rank", "vec_id", "score")
+
+
+def secrets(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Secrets in every document: counts per pattern, and all spans with those of the trained field."""
+    docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
+    found = secrets_crf.find(docs, secrets_crf.fit(docs))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    counts = [F.expr(f"cast(size(filter(spans, s -> s.kind = '{kind}')) as long)").alias(f"n_{kind}")
+              for kind in secrets_crf.PATTERNS]
+    base = F.filter("spans", lambda s: s["kind"] != "crf")
+    return found.select("doc_id", *counts, F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+
+
+def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Main text of every page and its length."""
+    return wrappers.extract(read_table(spark, sf_dir, "pages")).select(
+        "page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))

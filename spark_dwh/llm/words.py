@@ -17,6 +17,9 @@ SLICE_BYTES = 4 << 20
 
 _IN_WORD = np.ones(256, bool)
 _IN_WORD[[9, 10, 11, 12, 13, 32]] = False
+#: Bytes of letters and digits, for words without punctuation.
+ALPHANUMERIC = np.zeros(256, bool)
+ALPHANUMERIC[[*range(48, 58), *range(65, 91), *range(97, 123), *range(128, 256)]] = True
 _KEEP = np.arange(1, 257, dtype=np.uint64)
 _FOLD = _KEEP.copy()
 _FOLD[65:91] += np.uint64(32)
@@ -79,13 +82,13 @@ def slices(ends: np.ndarray, limit: int = SLICE_BYTES) -> Iterator[tuple[int, in
         row = stop
 
 
-def hashed_words(column: pa.Array, lower: bool = False) -> Iterator[Words]:
-    """64-bit hashes of all words, in text order; ``lower`` folds A-Z only."""
+def hashed_words(column: pa.Array, lower: bool = False, in_word: np.ndarray = _IN_WORD) -> Iterator[Words]:
+    """64-bit hashes of all words, in text order; ``lower`` folds A-Z only, ``in_word`` tells the bytes of words."""
     ends, data = text_buffer(column)
     for row, stop in slices(ends):
         text = data[ends[row]:ends[stop]]
         edges = ends[row:stop + 1] - ends[row]
-        inside = _IN_WORD[text]
+        inside = in_word[text]
         opens, closes = inside.copy(), inside.copy()
         opens[1:] &= ~inside[:-1]
         closes[:-1] &= ~inside[1:]
