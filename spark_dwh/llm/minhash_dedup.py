@@ -18,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spark_dwh.llm.components import connected_components
@@ -28,6 +28,7 @@ from spark_dwh.session import ship_package
 
 WIDTH = 5  # minimum hashes per chunk
 MISS_RATE = 1e-4  # chance that a pair just at the threshold shares no key
+MOST_BITS = 1 << 27  # of the bitmap that preselects texts for comparison
 BLOCK_SHINGLES = 400_000  # shingles per block of a family, a few megabytes
 
 
@@ -138,6 +139,24 @@ def _compare(percent: int):
     return run
 
 
+def _likely_in(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose doc_id hash is marked in a bitmap of ``wanted`` (first_id).
+
+    Saves the following join from moving the text of most rows without a partner.  The bitmap
+    has 16 bits per wanted row and never more than MOST_BITS, 16 MB, so it can be broadcast.
+    """
+    bits = min(MOST_BITS, max(1, wanted.count()) * 16)
+
+    def spot(column: str) -> Column:
+        return F.pmod(F.xxhash64(column), F.lit(bits))
+    marks = wanted.groupBy(F.bitmap_bucket_number(spot("first_id")).alias("_bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(spot("first_id"))).alias("_marks"))
+    place = F.bitmap_bit_position(spot("doc_id"))
+    byte = F.conv(F.hex(F.substring("_marks", (F.floor(place / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    marked = docs.withColumn("_bucket", F.bitmap_bucket_number(spot("doc_id"))).join(F.broadcast(marks), "_bucket")
+    return marked.where(F.getbit(byte, (place % 8).cast("int")) == 1).select(*docs.columns)
+
+
 def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
     """One row per row of ``docs`` (doc_id, text): doc_id, n_shingles, component_id, kept.
 
@@ -165,7 +184,7 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Dat
         F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("blocks"))
     members = stored(families.join(blocks, "family").select("class", "family", "blocks", "first_id"), "members")
 
-    sets = (docs.join(members, docs["doc_id"].eqNullSafe(members["first_id"]))
+    sets = (_likely_in(docs, members).join(members, F.col("doc_id").eqNullSafe(F.col("first_id")))
             .select("text", "class", "family", "blocks")
             .mapInArrow(_shingle_sets(shingle), "class long, family long, blocks int, items binary")
             .withColumn("own", F.expr("cast(pmod(xxhash64(class), blocks) as int)"))
@@ -190,5 +209,8 @@ def keep_first(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFram
 
     Documents without words are linked with nothing, so they stay.
     """
-    kept = near_duplicates(docs, shingle, percent).where("kept").select(F.col("doc_id").alias("_id")).distinct()
-    return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("_id"))).select(*docs.columns).dropDuplicates(["doc_id"])
+    ids = stored(near_duplicates(docs, shingle, percent).groupBy(F.col("doc_id").alias("_id"))
+                 .agg(F.max("kept").alias("kept"), F.count("*").alias("rows")), "kept")
+    dropped = stored(ids.where("not kept").select("_id"), "dropped")  # the fewer ids, so the smaller side of the join
+    found = docs.join(dropped, F.col("doc_id").eqNullSafe(F.col("_id")), "left_anti")
+    return found if ids.where("kept and rows > 1").isEmpty() else found.dropDuplicates(["doc_id"])
