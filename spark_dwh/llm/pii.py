@@ -4,8 +4,8 @@ Emails, addresses, card and phone numbers are found by pattern; they are the pro
 entities.  A term gives one away if seeing the term makes the entity likely: the corpus says
 how often both occur together, how often the term occurs at all, and so how many bits about
 the entity the term carries.  Terms above the thresholds are marked wherever they occur.
-Near copies repeat each other's terms, so support counts texts that differ in their smallest
-word hash.
+Copied passages repeat each other's terms, so support counts surroundings that differ in their
+smallest term hash.
 
 Everything is a DataFrame expression; no text leaves the JVM.
 """
@@ -82,7 +82,7 @@ def disclosing_terms(docs: DataFrame, support: int, percent: int, bits: float, r
     """Terms (term) that reveal one entity.
 
     Such a term stands within ``reach`` characters of the entity in at least ``support`` different
-    texts, which are at least ``percent`` of the documents that hold the term anywhere, and it
+    surroundings, in at least ``percent`` of the documents that hold the term anywhere, and it
     carries at least ``bits`` about the entity.  The empty term counts the entity's documents.
     """
     def around(span: Column) -> Column:
@@ -90,19 +90,19 @@ def disclosing_terms(docs: DataFrame, support: int, percent: int, bits: float, r
         return F.concat_ws(" ", before, F.substring("text", span["end"] + 1, F.lit(reach)))
 
     def with_terms(span: Column) -> Column:
-        return F.transform(F.array_union(F.array(F.lit("")), _terms(around(span))),
-                           lambda term: F.struct(span["value"].alias("entity"), term.alias("term")))
+        return let(_terms(around(span)), lambda terms: F.transform(
+            F.array_union(F.array(F.lit("")), terms),
+            lambda term: F.struct(span["value"].alias("entity"), term.alias("term"), F.coalesce(
+                F.array_min(F.transform(terms, lambda t: F.xxhash64(t))), F.lit(0)).alias("family"))))
 
-    family = F.array_min(F.transform(F.regexp_extract_all("text", F.lit(r"\p{L}{8,}+"), F.lit(0)), lambda word: F.xxhash64(word)))
     found = docs.select("text", base_spans(F.col("text")).alias("spans")).where(F.size("spans") > 0)
-    pairs = found.select(F.coalesce(family, F.xxhash64("text")).alias("family"), F.array_distinct(
-        F.flatten(F.transform("spans", with_terms))).alias("pairs")).select("family", F.explode("pairs").alias("pair"))
+    pairs = found.select(F.explode(F.array_distinct(F.flatten(F.transform("spans", with_terms)))).alias("pair"))
     pairs = stored(pairs.groupBy("pair.entity", "pair.term").agg(
-        F.countDistinct("family").alias("families"), F.count("*").alias("together")).where(F.col("families") >= support), "pairs")
+        F.countDistinct("pair.family").alias("families"), F.count("*").alias("together")).where(F.col("families") >= support), "pairs")
     if pairs.where("term <> ''").isEmpty():
         return pairs.select("term").limit(0)
     words = docs.select(F.explode(_terms(F.col("text"))).alias("term"))
-    held = words.join(pairs.select("term").distinct(), "term").groupBy("term").agg(F.count("*").alias("documents"))
+    held = words.join(stored(pairs.select("term").distinct(), "near"), "term").groupBy("term").agg(F.count("*").alias("documents"))
     entities = pairs.where("term = ''").select("entity", F.col("together").alias("entity_documents"))
     information = F.log2(F.col("together") / F.col("documents") * docs.count() / F.col("entity_documents"))
     return stored(pairs.join(held, "term").join(entities, "entity")
@@ -115,7 +115,8 @@ def with_spans(docs: DataFrame, support: int = 5, percent: int = 50, bits: float
 
     Kinds are numbered as in KINDS.  Spans of different kinds may overlap; they are sorted by
     start, then kind.  A null or empty text has none; an input column named spans is replaced;
-    equal rows get equal spans.  Text is shuffled only if the corpus has disclosing terms.
+    equal rows get equal spans.  Text is shuffled only if very many documents hold
+    disclosing terms.
     """
     docs = docs.drop("spans")
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
@@ -123,8 +124,9 @@ def with_spans(docs: DataFrame, support: int = 5, percent: int = 50, bits: float
     terms = disclosing_terms(texts, support, percent, bits, reach)
     if terms.isEmpty():
         return docs.withColumn("spans", spans)
-    held = (texts.select("doc_id", F.xxhash64("text").alias("_hash"), F.explode(_terms(F.col("text"))).alias("term"))
-            .join(terms, "term").groupBy(F.col("doc_id").alias("_id"), "_hash").agg(F.collect_set("term").alias("_terms")))
+    held = stored(texts.select("doc_id", F.xxhash64("text").alias("_hash"), F.explode(_terms(F.col("text"))).alias("term"))
+                  .join(terms, "term").groupBy(F.col("doc_id").alias("_id"), "_hash")
+                  .agg(F.collect_set("term").alias("_terms")), "held")
     joined = docs.join(held, F.col("doc_id").eqNullSafe(F.col("_id"))
                        & (F.xxhash64(F.coalesce("text", F.lit(""))) == F.col("_hash")), "left")
     pattern = F.concat(F.lit(r"(?iu)(?<!\p{L})(?:"), F.array_join("_terms", "|"), F.lit(r")(?!\p{L})"))
