@@ -89,7 +89,7 @@ class WordIds(dict):
     their last character need the text as a whole.
     """
 
-    LIMIT = 1_000_000  # words kept; some 200 MB
+    LIMIT = 400_000  # words kept; some 80 MB
     WHOLE = re.compile(r"\s (?:\s|\Z)")
 
     def __init__(self, definition: str):

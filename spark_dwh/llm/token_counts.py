@@ -36,7 +36,7 @@ def read_pieces(path: str) -> dict[str, float]:
 class WordCounts(dict):
     """Tokens of each word met so far; characters outside the vocabulary count one token per byte."""
 
-    LIMIT = 1_000_000  # words kept
+    LIMIT = 500_000  # words kept
 
     def __init__(self, pieces: dict[str, float]):
         super().__init__()

@@ -1,7 +1,7 @@
 """Vectorised word hashing over Arrow text columns.
 
 Words are maximal runs of bytes other than space and the control characters 9 to 13.  All
-work is done on the column's UTF-8 buffer with NumPy, a few megabytes of text at a time, so
+work is done on the column's UTF-8 buffer with NumPy, a megabyte of text at a time, so
 memory does not depend on the batch size and no Python object is made per word.
 """
 
@@ -13,7 +13,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 
 _IN_WORD = np.ones(256, bool)
 _IN_WORD[[9, 10, 11, 12, 13, 32]] = False
