@@ -127,8 +127,8 @@ def care_daily_load(spark: SparkSession, calls: DataFrame, state_dir: str, days_
 
     Days after the last committed one are run ``days_per_run`` at a time (all at once
     when None).  Dimensions are rewritten as a new version per run; the fact and the
-    marts are append-only (marts partitioned by ``report_date``) and receive only keys
-    they do not hold, so a run interrupted after appending and then repeated adds nothing.
+    marts grow by one folder per run (marts partitioned by ``report_date``) with keys they do
+    not hold yet.  Only committed runs are read, so a run stopped at any point can be repeated.
     """
     first_day, last_day = day_range(calls)
     root = state_dir.rstrip("/")
@@ -150,12 +150,11 @@ def care_daily_load(spark: SparkSession, calls: DataFrame, state_dir: str, days_
             model.table(name).write.mode("overwrite").parquet(f"{root}/{version}/{name}")
         for name, keys in APPEND_TABLES.items():
             new = _only_new(model.table(name), state.get(name) if state else None, keys)
+            # A folder per run: repeating a run that never committed replaces what it left.
+            w = new.write.mode("overwrite")
             if name.startswith("mart_"):
-                # One writer per report day keeps one file per day partition.
-                w = new.repartition("report_date").write.mode("append").partitionBy("report_date")
-            else:
-                w = new.write.mode("append")
-            w.parquet(f"{root}/{name}")
+                w = new.hint("rebalance", "report_date").write.mode("overwrite").partitionBy("report_date")
+            w.parquet(f"{root}/{name}/run={n}")
         commit(spark, root, n, version, through.isoformat())
         m = read_commits(spark, root)
         done = through
@@ -178,7 +177,8 @@ def _read_state(spark: SparkSession, root: str, m: dict | None) -> dict[str, Dat
     out = {n: spark.read.parquet(f"{root}/{m['version']}/{n}")
            for n in ("care_dim_clients", "care_dim_nurses", "care_dim_regions")}
     for name in APPEND_TABLES:
-        out[name] = spark.read.schema(APPEND_SCHEMAS[name]).parquet(f"{root}/{name}")
+        out[name] = (spark.read.schema(APPEND_SCHEMAS[name] + ", run int").parquet(f"{root}/{name}")
+                     .where(F.col("run") <= m["n"]).drop("run"))
     return out
 
 

@@ -117,3 +117,17 @@ def test_payload_edge_forms(spark):
                    9: (None, None, Decimal("2.68"))}
     for cid, body in bodies.items():
         assert brute.validate("clients", body)[0] == got[cid][0]
+
+
+def test_daily_load_stopped_before_any_commit_adds_nothing_twice(spark, data_dir, scratch, monkeypatch):
+    from spark_dwh.plans import care as plan
+    calls = plan.read_calls(spark, f"{data_dir}/sf0.001").where("received_at < timestamp_ntz'2025-03-20'")
+    whole = {r.table_name: r.row_count for r in plan.care_daily_load(spark, calls, f"{scratch}/whole").collect()}
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+    with monkeypatch.context() as m, pytest.raises(RuntimeError):
+        m.setattr(plan, "commit", stop)
+        plan.care_daily_load(spark, calls, f"{scratch}/stopped")
+    again = plan.care_daily_load(spark, calls, f"{scratch}/stopped").collect()
+    assert {r.table_name: r.row_count for r in again} == whole
