@@ -127,14 +127,14 @@ def test_product_warehouse_link_when_capacity_is_below_product_count(spark, monk
     # arriving later (pushing earlier products out), a product outside its hub and a warehouse
     # with no capacity.
     days = [dt.date(2025, 1, d) for d in (1, 8, 15)]
-    prods = [(p, days[0]) for p in (10, 11, 12, 13, 14)] + [(p, days[1]) for p in (3, 4, 20, 21)] \
+    delivered = [(p, days[0]) for p in (10, 11, 12, 13, 14)] + [(p, days[1]) for p in (3, 4, 20, 21)] \
         + [(p, days[2]) for p in (1, 2, 11)] + [(None, days[2])]
     warehouses = [(1, 2), (2, 3), (3, 0), (4, 1)]
-    raw_p = spark.createDataFrame(prods, "product_id long, extract_date date")
+    raw_p = spark.createDataFrame(delivered, "product_id long, extract_date date")
     raw_w = spark.createDataFrame(warehouses, "warehouse_id long, capacity int")
     ts = {d: dt.datetime.combine(d, dt.time()) for d in days}
     first = {}
-    for p, d in prods:
+    for p, d in delivered:
         if p is not None:
             first[p] = min(first.get(p, d), d)
     hub_rows = [(p, ts[d]) for p, d in first.items() if p != 2]
