@@ -105,10 +105,10 @@ def judge(docs: DataFrame, host: str = "source", min_words: int = 50, max_repeat
 
 def keep_good(docs: DataFrame, host: str = "source", **limits: int) -> DataFrame:
     """The rows of ``docs`` that ``judge`` keeps, all columns, with frequent lines removed from ``text``."""
-    verdicts = judge(docs, host, **limits).where("kept").select(
-        F.col("doc_id").alias("_id"), F.col("host").alias("_host"), F.col("hash").alias("_hash"), "frequent_lines").distinct()
-    kept = docs.join(verdicts, F.col("doc_id").eqNullSafe(F.col("_id")) & F.col(host).eqNullSafe(F.col("_host"))
-                     & (F.xxhash64(F.coalesce("text", F.lit(""))) == F.col("_hash")))
-    clean = F.when(F.col("frequent_lines").isNull(), F.col("text")).otherwise(F.array_join(F.filter(
-        F.split("text", "\n"), lambda x: ~F.array_contains("frequent_lines", normalised(x))), "\n"))
-    return kept.withColumn("text", clean).select(*docs.columns)
+    verdicts = judge(docs, host, **limits).where("kept").select("doc_id", "host", "hash", "frequent_lines").distinct()
+    kept = docs.alias("d").join(verdicts.alias("v"), F.col("d.doc_id").eqNullSafe(F.col("v.doc_id"))
+                                & F.col(f"d.{host}").eqNullSafe(F.col("v.host"))
+                                & (F.xxhash64(F.coalesce("d.text", F.lit(""))) == F.col("v.hash")))
+    clean = F.when(F.col("v.frequent_lines").isNull(), F.col("d.text")).otherwise(F.array_join(F.filter(
+        F.split("d.text", "\n"), lambda x: ~F.array_contains("v.frequent_lines", normalised(x))), "\n"))
+    return kept.select(*[clean.alias("text") if c == "text" else F.col(f"d.`{c}`") for c in docs.columns])
