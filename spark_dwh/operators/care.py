@@ -182,6 +182,25 @@ def entity_snapshots(states: DataFrame, entity: str, after: dt.date | None = Non
     return s.select(F.col("record_id").alias(KEY_OF[entity]), "day", *COLUMNS_OF[entity])
 
 
+def status_by_day(states: DataFrame, last_day: dt.date) -> DataFrame:
+    """Stored requests per status at the end of each day up to ``last_day``.
+
+    A request adds one to its new status and takes one from its old.  These changes are summed
+    per status and day before the running totals, so a common status is one row per day there.
+    """
+    now = F.when(F.col("stored"), F.col("status"))
+    before = F.lag(now).over(Window.partitionBy("record_id").orderBy("day"))
+    moves = states.filter(F.col("entity") == "requests").select("day", F.array(
+        F.struct(now.alias("status"), F.lit(1).alias("n")), F.struct(before.alias("status"), F.lit(-1).alias("n"))).alias("moves"))
+    net = (moves.select("day", F.inline("moves")).filter(F.col("status").isNotNull())
+           .groupBy("status", "day").agg(F.sum("n").alias("n")))
+    days = Window.partitionBy("status").orderBy("day")
+    totals = net.select("status", "day", F.sum("n").over(days).alias("n_requests"),
+                        F.coalesce(F.date_sub(F.lead("day").over(days), 1), F.lit(last_day)).alias("until"))
+    return totals.filter(F.col("n_requests") > 0).select(
+        F.explode(F.sequence("day", "until")).alias("report_date"), "status", "n_requests")
+
+
 def load_scd2_dim(dim: DataFrame | None, snapshots: DataFrame, key: str, attrs: list[str]) -> DataFrame:
     """Daily type-2 load: new keys open a version, a tracked change closes and reopens."""
     return scd2_merge(dim, snapshots, [key], attrs, ts="day", open_end=DIM_OPEN_END)

@@ -11,12 +11,12 @@ very large number of messages is spread over many (user, day) tasks.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spark_dwh.functions.text import py_strip
 from spark_dwh.operators.keys import assign_keys
+from spark_dwh.session import cut_lineage
 
 TRIGGER = "Request a nurse"
 COMMANDS = ["/start", "/new_request"]
@@ -62,7 +62,7 @@ def _segments(m: DataFrame, trigger: str) -> DataFrame:
     return m.withColumn("seg", F.coalesce("_day_seg", "_carry")).drop("_day_seg", "_carry")
 
 
-def _first_after(cands: DataFrame, segs: DataFrame, prev: str | None, cond: Column, name: str) -> DataFrame:
+def _first_after(cands: DataFrame, segs: DataFrame, prev: str | None, cond: Column, name: str, how: str) -> DataFrame:
     """Per segment, the first candidate after step ``prev`` satisfying ``cond``."""
     c = cands
     if prev is not None:
@@ -70,20 +70,31 @@ def _first_after(cands: DataFrame, segs: DataFrame, prev: str | None, cond: Colu
         c = c.filter(F.col("pos") > F.col("_after"))
     step = (c.filter(cond).groupBy("user_id", "seg")
             .agg(F.min(F.struct("pos", "message_id", "sent_at", "stripped", "region")).alias(name)))
-    return segs.join(step, ["user_id", "seg"], "inner")
+    return segs.join(step, ["user_id", "seg"], how)
+
+
+def _dialogues(messages: DataFrame, trigger: str, how: str) -> DataFrame:
+    """One row per trigger message with the message that took each step; ``how`` "left" keeps unfinished ones."""
+    m = _segments(care_messages(messages), trigger).filter(F.col("seg").isNotNull())
+    m = cut_lineage(m.filter(~F.col("text").isin(*COMMANDS)).withColumn("region", region_value(F.col("stripped"))))
+    opens = F.col("pos") == F.col("seg")
+    cands, segs = m.filter(~opens), m.filter(opens).select("user_id", "seg")
+    segs = _first_after(cands, segs, None, F.lit(True), "s_name", how)
+    segs = _first_after(cands, segs, "s_name", phone_ok(F.col("stripped")), "s_phone", how)
+    segs = _first_after(cands, segs, "s_phone", F.col("region").isNotNull(), "s_region", how)
+    return _first_after(cands, segs, "s_region", F.lit(True), "s_service", how)
+
+
+def funnel_by_day(messages: DataFrame, trigger: str = TRIGGER) -> DataFrame:
+    """Dialogues per day of their trigger: how many began, and how many took each step on any later day."""
+    steps = {"reached_phone": "s_name", "reached_region": "s_phone", "reached_service": "s_region", "completed": "s_service"}
+    return _dialogues(messages, trigger, "left").groupBy(F.to_date("seg.sent_at").alias("start_date")).agg(
+        F.count(F.lit(1)).alias("started"), *[F.count(step).alias(name) for name, step in steps.items()])
 
 
 def intake_forms(messages: DataFrame, trigger: str = TRIGGER) -> DataFrame:
     """Completed forms: one row per service message that finishes a form."""
-    m = _segments(care_messages(messages), trigger).filter(F.col("seg").isNotNull())
-    cands = (m.filter((F.col("pos") != F.col("seg")) & ~F.col("text").isin(*COMMANDS))
-             .withColumn("region", region_value(F.col("stripped")))
-             .persist(StorageLevel.MEMORY_AND_DISK))
-    segs = cands.select("user_id", "seg").distinct()
-    segs = _first_after(cands, segs, None, F.lit(True), "s_name")
-    segs = _first_after(cands, segs, "s_name", phone_ok(F.col("stripped")), "s_phone")
-    segs = _first_after(cands, segs, "s_phone", F.col("region").isNotNull(), "s_region")
-    segs = _first_after(cands, segs, "s_region", F.lit(True), "s_service")
+    segs = _dialogues(messages, trigger, "inner")
     return segs.select("user_id",
                        F.col("s_service.message_id").alias("completed_message_id"),
                        F.col("s_service.sent_at").alias("completed_at"),

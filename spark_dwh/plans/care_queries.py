@@ -62,6 +62,12 @@ def care_client_changes(spark: SparkSession, root: str) -> DataFrame:
     return model(spark, root).client_changes()
 
 
+def care_request_status_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Requests per status at the end of each day, to follow them from pending to done."""
+    m = model(spark, root)
+    return care.status_by_day(m.states, m.last_day)
+
+
 def care_daily(spark: SparkSession, root: str) -> DataFrame:
     """The whole daily care job into a fresh state folder under the checkpoint root."""
     return care_daily_load(spark, read_calls(spark, root), scratch_path(spark, "care"))

@@ -24,6 +24,11 @@ def intake_forms(spark: SparkSession, root: str) -> DataFrame:
     return intake.intake_forms(read_table(spark, root, "chat_messages"))
 
 
+def intake_funnel_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Dialogues started, reaching each step and completed per day, to see where users give up."""
+    return intake.funnel_by_day(read_table(spark, root, "chat_messages"))
+
+
 def intake_form_registration(spark: SparkSession, root: str) -> DataFrame:
     forms = intake.intake_forms(read_table(spark, root, "chat_messages"))
     c, r = next_record_ids(read_table(spark, root, "care_calls"))

@@ -131,3 +131,18 @@ def test_daily_load_stopped_before_any_commit_adds_nothing_twice(spark, data_dir
         plan.care_daily_load(spark, calls, f"{scratch}/stopped")
     again = plan.care_daily_load(spark, calls, f"{scratch}/stopped").collect()
     assert {r.table_name: r.row_count for r in again} == whole
+
+
+def test_request_status_per_day_matches_counting_each_day(spark, data_dir):
+    calls = read_table(spark, f"{data_dir}/sf0.001", "care_calls")
+    model = CareModel(calls)
+    got = {(r.report_date, r.status): r.n_requests for r in care.status_by_day(model.states, model.last_day).collect()}
+    want, current = {}, {}
+    states = sorted((r.day, r.record_id, r.stored, r.status) for r in model.states.where("entity = 'requests'").collect())
+    for n in range((model.last_day - model.first_day).days + 1):
+        day = model.first_day + dt.timedelta(days=n)
+        current |= {i: status if stored else None for d, i, stored, status in states if d == day}
+        for status in current.values():
+            if status is not None:
+                want[day, status] = want.get((day, status), 0) + 1
+    assert got == want

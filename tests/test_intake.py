@@ -37,3 +37,14 @@ def test_field_checks(spark):
     assert got == {0: (True, 123), 1: (True, 5), 2: (False, 123), 3: (False, None), 4: (False, None),
                    5: (False, None), 6: (False, None), 7: (False, None), 8: (False, None), 9: (False, None),
                    10: (False, 7)}
+
+
+def test_funnel_counts_each_dialogue_on_the_day_it_began(spark):
+    t0 = dt.datetime(2025, 1, 1, 23)
+    texts = ["Request a nurse", "Request a nurse", "Ann", "no phone", "Request a nurse", "/start", "Bob", "+7", "+8",
+             "3", "help at home", "later", "Request a nurse", "Cid", "+1"]
+    rows = [(i, "care", 9, t0 + dt.timedelta(minutes=20 * i), t) for i, t in enumerate(texts)]
+    rows += [(99, "books", 9, t0, "Request a nurse"), rows[0]]
+    msgs = spark.createDataFrame(rows, "message_id long, chat string, user_id long, sent_at timestamp_ntz, text string")
+    got = sorted(map(tuple, intake.funnel_by_day(msgs).collect()))
+    assert got == [(dt.date(2025, 1, 1), 2, 1, 0, 0, 0), (dt.date(2025, 1, 2), 2, 2, 2, 1, 1)]

@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from spark_dwh.operators import cleanse, vault
+from spark_dwh.operators import cleanse, quality, vault
 from spark_dwh.operators.incremental import ConflictingRowsError, scd2_merge
 from spark_dwh.operators.keys import assign_keys
 from spark_dwh.plans.retail import STATE_TABLES, RetailModel, extract_dates, read_stage, retail_warehouse_load
@@ -174,3 +174,27 @@ def test_ordered_client_listing_keeps_every_row_in_key_order(spark, data_dir):
     assert sorted(map(repr, (r[1:] for r in got))) == sorted(map(repr, staged))
     blocks = [(r[1] is None, r[1] or 0, r[-1]) for r in got]
     assert blocks == sorted(blocks)
+
+
+def test_client_versions_by_hand(spark, data_dir):
+    # Names, addresses and numbers are made up for the test.
+    weeks = [dt.date(2025, 3, 3), dt.date(2025, 3, 10), dt.date(2025, 3, 17)]
+    rows = [(1, "anna-maria LEE", "A@Mail.example", "+7 (900) 111-22-33", "North", weeks[0]),
+            (1, "Anna-Maria Lee", "a@mail.example", "8-900-111-22-33", "North", weeks[1]),  # cleansed, nothing changed
+            (1, "Anna-Maria Lee", "a@mail.example", "89001112233", "South", weeks[2]),
+            (2, None, "no address", "89001112244", None, weeks[1]), (2, None, "no address", "89001112244", None, weeks[1]),
+            (None, "Bo", "bo@mail.example", "89001112255", "East", weeks[2]), (3, "Cy", None, None, "East", weeks[2])]
+    clients = spark.createDataFrame(rows, "client_id long, name string, email string, phone string, region string, extract_date date")
+    model = RetailModel(read_stage(spark, f"{data_dir}/sf0.001") | {"shop_clients": clients}, first_extract=weeks[0])
+
+    at, end = [dt.datetime(w.year, w.month, w.day) for w in weeks], dt.datetime(9999, 12, 31, 23, 59, 59)
+    ann = (1, "Anna-Maria Lee", "a@mail.example", "89001112233")
+    versions = model.sat_clients.select("client_id", "name", "email", "phone", "region", "start_date", "end_date").collect()
+    assert sorted(map(tuple, versions), key=lambda r: (r[0], r[5])) == [
+        (*ann, "North", at[0], at[2]), (*ann, "South", at[2], end),
+        (2, None, "no address", "89001112244", "Unknown", at[1], end), (3, "Cy", None, None, "East", at[2], end)]
+    assert sorted(map(tuple, model.dim_client.select("client_key", "client_id", "client_name", "email").collect())) == [
+        (1, 1, "Anna-Maria Lee", "a@mail.example"), (2, 2, None, "no address"), (3, 3, "Cy", None)]
+    flagged = quality.invalid_contacts(clients.withColumn("n", F.monotonically_increasing_id())).collect()
+    assert sorted((r.client_id or 0, r.extract_date) for r in flagged) == [
+        (0, weeks[2]), (1, weeks[0]), (2, weeks[1]), (2, weeks[1])]
