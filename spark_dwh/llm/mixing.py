@@ -91,6 +91,6 @@ def mix(docs: DataFrame, weights: list[float], percent: int = 100, prior: Column
 
 def repeat(docs: DataFrame, weights: list[float], percent: int = 100, prior: Column | None = None) -> DataFrame:
     """The rows of ``docs``, whose doc_id is unique, each as often as the mix takes it."""
-    copies = mix(docs, weights, percent, prior).where("copies > 0").select(F.col("doc_id").alias("_id"), "copies")
-    return docs.join(copies, F.col("doc_id").eqNullSafe(F.col("_id"))).select(
-        *docs.columns, F.explode(F.sequence(F.lit(1), "copies")).alias("_copy")).drop("_copy")
+    copies = mix(docs, weights, percent, prior).where("copies > 0").select(
+        "doc_id", F.explode(F.sequence(F.lit(1), "copies")))
+    return docs.alias("d").join(copies.alias("c"), F.col("d.doc_id").eqNullSafe(F.col("c.doc_id"))).select("d.*")
