@@ -127,11 +127,11 @@ def with_spans(docs: DataFrame, support: int = 5, percent: int = 50, bits: float
     held = stored(texts.select("doc_id", F.xxhash64("text").alias("_hash"), F.explode(_terms(F.col("text"))).alias("term"))
                   .join(terms, "term").groupBy(F.col("doc_id").alias("_id"), "_hash")
                   .agg(F.collect_set("term").alias("_terms")), "held")
-    joined = docs.join(held, F.col("doc_id").eqNullSafe(F.col("_id"))
-                       & (F.xxhash64(F.coalesce("text", F.lit(""))) == F.col("_hash")), "left")
-    pattern = F.concat(F.lit(r"(?iu)(?<!\p{L})(?:"), F.array_join("_terms", "|"), F.lit(r")(?!\p{L})"))
-    found = F.when(F.col("_terms").isNull(), F.expr(NO_SPANS)).otherwise(located(F.col("text"), pattern, "term"))
-    return joined.withColumn("spans", F.sort_array(F.concat(spans, found))).select(*docs.columns, "spans")
+    joined = docs.alias("d").join(held.alias("h"), F.col("d.doc_id").eqNullSafe(F.col("h._id"))
+                                  & (F.xxhash64(F.coalesce("d.text", F.lit(""))) == F.col("h._hash")), "left")
+    pattern = F.concat(F.lit(r"(?iu)(?<!\p{L})(?:"), F.array_join("h._terms", "|"), F.lit(r")(?!\p{L})"))
+    found = F.when(F.col("h._terms").isNull(), F.expr(NO_SPANS)).otherwise(located(F.col("text"), pattern, "term"))
+    return joined.select("d.*", F.sort_array(F.concat(spans, found)).alias("spans"))
 
 
 def sanitise(docs: DataFrame, **limits: float) -> DataFrame:
