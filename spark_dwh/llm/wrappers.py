@@ -1,18 +1,18 @@
-"""Main text of web pages by wrappers, inferred per host as union-free regular expressions.
-
-Pages of one host share a template.  A wrapper starts as one page's stream of tags and texts;
-runs of equal groups are folded into one repeated group.  Each further sample page is aligned
-with it: texts that differ become text slots, and tokens that only one side has become
-optional.  Texts that never differ are the template's own.  The wrapper then names the part of
-the page that holds the text slots, and every page of the host is read by it.
+"""Main text of web pages by wrappers, inferred as union-free regular expressions.
+
+Pages of one host with the same layout share a template.  A wrapper starts as one page's stream
+of tags and texts; runs of equal groups are folded into one repeated group.  Each further sample
+page is aligned with it: texts that differ become text slots, and tokens that only one side has
+become optional.  Texts that never differ are the template's own.  Tags and class names only
+hint which slots hold navigation and the like.  The wrapper then names the parts of the page
+that hold main text, and every page with its layout is read by it.
 """
 
 from __future__ import annotations
 
+import hashlib
 import html
-import json
 import re
-from collections import Counter
 from collections.abc import Iterator
 from difflib import SequenceMatcher
 from typing import NamedTuple
@@ -20,6 +20,7 @@ from typing import NamedTuple
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from spark_dwh.llm.tables import stored
 from spark_dwh.session import ship_package
@@ -31,31 +32,37 @@ NAMES = re.compile(r"(?:class|id)\s*=\s*[\"']?([^\"'>]*)", re.I)
 
 CONTAINERS = set("body main article section div nav header footer aside form ul ol dl table blockquote figure details".split())
 BREAKS = CONTAINERS | set("p h1 h2 h3 h4 h5 h6 li dt dd tr td th pre hr figcaption summary address".split())
-MAIN = {"article", "main"}
+FLOW = set("ul ol dl table blockquote figure details".split())  # parts of a text, not of the layout
 CHROME = set("nav header footer aside form".split())
 CHROME_NAMES = re.compile(
     r"(?:^|[\s_-])(?:ad|ads|advert|advertisement|banner|menu|nav|navbar|sidebar|header|footer|comments?|cookies?|notice|promo"
     r"|share|social|related|newsletter|subscribe|breadcrumbs?)(?:$|[\s_-])", re.I)
+FEWEST = 4  # different pages that must agree before a text counts as the template's own
+BLOCK = pa.struct([("path", pa.string()), ("text", pa.string())])
 
 
 class Block(NamedTuple):
-    """Text between two block borders, with the containers around it."""
+    """Text between two block borders, and the layout containers around it."""
 
-    path: tuple[str, ...]
+    path: str
     text: str
     chrome: bool
 
 
 def blocks(page: str) -> Iterator[Block]:
-    """The page's non-empty text blocks, references decoded and white space made one blank."""
-    stack: list[tuple[str, str, bool]] = []
+    """The page's non-empty text blocks, references decoded and white space made one blank.
+
+    In a path, ``!`` marks a container that by its tag or names holds no main text.
+    """
+    stack: list[tuple[str, str]] = []
     run: list[str] = []
 
     def block() -> Iterator[Block]:
         text = " ".join(html.unescape("".join(run)).split())
         run.clear()
         if text:
-            yield Block(tuple(name for _, name, _ in stack), text, bool(stack) and stack[-1][2])
+            path = "/".join(name for _, name in stack if name)
+            yield Block(path, text, "!" in path)
     at = 0
     for m in MARKUP.finditer(page):
         run.append(page[at:m.start()])
@@ -66,13 +73,14 @@ def blocks(page: str) -> Iterator[Block]:
             continue
         yield from block()
         if tag in CONTAINERS and m[2]:
-            while any(tag == x for x, _, _ in stack):
+            while any(tag == x for x, _ in stack):
                 if stack.pop()[0] == tag:
                     break
         elif tag in CONTAINERS:
             names = " ".join(NAMES.findall(m[4]))
-            chrome = bool(stack) and stack[-1][2] or tag in CHROME or bool(CHROME_NAMES.search(names))
-            stack.append((tag, f"{tag}.{names.split()[0]}" if names.split() else tag, chrome))
+            first = re.sub(r"[\d!/]+", "", (names.split() or [""])[0])  # numbers tell pages apart, not layouts
+            chrome = tag in CHROME or bool(CHROME_NAMES.search(names))
+            stack.append((tag, "" if tag in FLOW and not chrome else f"{tag}.{first}" + "!" * chrome))
     run.append(page[at:])
     yield from block()
 
@@ -90,8 +98,8 @@ def fold(tokens: list, longest: int = 6) -> list:
 
 
 def merge(a: tuple, b: tuple, repeated: bool = False) -> tuple:
-    """One token (path, text or None for a slot, sign, characters) for two at the same place."""
-    return a[0], a[1] if a[1] == b[1] else None, "+" if repeated or "+" in (a[2], b[2]) else a[2] or b[2], a[3] + b[3]
+    """One token (path, text or None for a slot, sign) for two at the same place."""
+    return a[0], a[1] if a[1] == b[1] else None, "+" if repeated or "+" in (a[2], b[2]) else a[2] or b[2]
 
 
 def align(wrapper: list, page: list) -> list:
@@ -102,70 +110,70 @@ def align(wrapper: list, page: list) -> list:
         if what == "equal":
             merged += [merge(x, y) for x, y in zip(wrapper[a:b], page[c:d])]
         else:
-            merged += [(path, text, sign or "?", size) for path, text, sign, size in [*wrapper[a:b], *page[c:d]]]
+            merged += [(path, text, sign or "?") for path, text, sign in [*wrapper[a:b], *page[c:d]]]
     return fold(merged)
 
 
-def infer(pages: list[str]) -> dict:
-    """Wrapper of pages of one host: the container of the main text, and the template's own texts outside <article>."""
+def infer(pages: list[str]) -> tuple[list[str], list[tuple[str, str]]]:
+    """Wrapper of pages of one layout: the paths that hold main text, and the template's own (path, text) there.
+
+    Pages that mostly repeat an earlier one are passed over, as they say nothing about the template.
+    """
     wrapper: list | None = None
+    seen: list[set[str]] = []
     for page in pages:
-        tokens = fold([(b.path, b.text, "", len(b.text)) for b in blocks(page) if not b.chrome])
+        found = list(blocks(page))
+        texts = {b.text for b in found if not b.chrome}
+        size = sum(map(len, texts))
+        if any(4 * sum(map(len, texts & other)) >= 3 * size for other in seen):
+            continue
+        seen.append(texts)
+        tokens = fold([(b.path, b.text, "") for b in found])
         wrapper = tokens if wrapper is None else align(wrapper, tokens)
-    wrapper = wrapper or []
-    own = [t for t in wrapper if t[1] is not None and len(pages) > 1 and t[2] != "?"]
-    slots = [t for t in wrapper if t not in own] or wrapper
-    marked = [t for t in slots if any(x.split(".")[0] in MAIN for x in t[0])]
-    mass: Counter = Counter()
-    for path, _, _, size in marked or slots:
-        for depth in range(len(path) + 1):
-            mass[path[:depth]] += size
-    total = mass[()]
-    main = max((p for p, size in mass.items() if size >= 0.8 * total), key=len, default=())
-    if marked:
-        main = main[:1 + next((i for i, x in enumerate(main) if x.split(".")[0] in MAIN), len(main))]
-    return {"main": list(main), "own": [] if marked else sorted({t[1] for t in own})}
-
-
-def main_text(page: str, wrapper: dict) -> str:
-    """Blocks of the main text, one per line; a page that departs from the wrapper is read by its own markup."""
-    found = [b for b in blocks(page) if not b.chrome]
-    inside = [b for b in found if any(x.split(".")[0] in MAIN for x in b.path)]
-    if not inside:
-        main = tuple(wrapper["main"])
-        inside = [b for b in found if b.path[:len(main)] == main] or found
-        inside = [b for b in inside if b.text not in wrapper["own"]]
-    return "\n".join(b.text for b in inside)
+    main = [t for t in wrapper or [] if "!" not in t[0]]
+    own = {t[:2] for t in main if t[1] is not None and t[2] != "?" and len(seen) >= FEWEST}
+    return sorted({t[0] for t in main}), sorted(own)
 
 
 def _infer(table: pa.Table) -> pa.Table:
-    pages = sorted(p for p in table["html"].to_pylist() if p)
-    return pa.table({"host": table["host"][:1], "wrapper": [json.dumps(infer(pages))]})
+    main, own = infer(sorted(table["html"].to_pylist()))
+    return pa.table({"host": table["host"][:1], "layout": table["layout"][:1], "main": pa.array([main], pa.list_(pa.string())),
+                     "own": pa.array([[{"path": p, "text": t} for p, t in own]], pa.list_(BLOCK))})
 
 
-def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each page's blocks in place of its html, and a digest of its set of paths as layout."""
     for batch in batches:
-        wrappers = {w: json.loads(w) for w in set(batch.column("wrapper").to_pylist()) if w}
-        texts = [main_text(p.as_py() or "", wrappers.get(w.as_py(), {"main": [], "own": []}))
-                 for p, w in zip(batch.column("html"), batch.column("wrapper"))]
-        kept = [c for c in batch.schema.names if c not in ("html", "wrapper")]
-        yield pa.RecordBatch.from_arrays([*[batch.column(c) for c in kept], pa.array(texts, pa.string())], [*kept, "text"])
+        found = [list(blocks(page or "")) for page in batch.column("html").to_pylist()]
+        layouts = [hashlib.md5("\n".join(sorted({b.path for b in page})).encode()).hexdigest() for page in found]
+        parsed = pa.array([[{"path": b.path, "text": b.text} for b in page] for page in found], pa.list_(BLOCK))
+        kept = [c for c in batch.schema.names if c != "html"]
+        yield pa.RecordBatch.from_arrays([*[batch.column(c) for c in kept], pa.array(layouts, pa.string()), parsed],
+                                         [*kept, "layout", "blocks"])
 
 
 def extract(pages: DataFrame, sample: int = 8) -> DataFrame:
     """``page_id, url, text`` of each row of ``pages`` (page_id, url, html).
 
-    A host's wrapper is inferred from ``sample`` of its pages, chosen by hash; every page is then
-    read whole.  Pages without a url form one host.  A null or empty page, or one without main
-    text, gives an empty text; equal rows give equal texts; other columns are ignored.
+    A host has one wrapper per layout, inferred from ``sample`` of its pages, chosen by hash; every
+    page is then read whole.  Pages without a url form one host.  A null or empty page, or one
+    without main text, gives an empty text; equal rows give equal texts; other columns are ignored.
     """
     ship_package(pages.sparkSession)
     host = F.lower(F.coalesce(F.regexp_extract("url", r"^[a-zA-Z][a-zA-Z0-9+.-]*://([^/?#]*)", 1), F.lit("")))
-    pages = pages.select("page_id", "url", "html", host.alias("host"))
-    order = Window.partitionBy("host").orderBy(F.xxhash64("page_id"), "page_id")
-    chosen = (pages.where("html is not null").select("host", "page_id").withColumn("n", F.row_number().over(order))
-              .where(F.col("n") <= sample).select("page_id").distinct())
-    wrappers = stored(pages.where("html is not null").join(chosen, "page_id", "left_semi")
-                      .select("host", "html").groupBy("host").applyInArrow(_infer, "host string, wrapper string"), "wrappers")
-    return pages.join(wrappers, "host", "left").select("page_id", "url", "html", "wrapper").mapInArrow(
-        _read, pages.select("page_id", "url").schema.add("text", "string"))
+    pages = pages.select("page_id", "url", "html", host.alias("host"), F.xxhash64("html").alias("hash"))
+    block = "array<struct<path:string,text:string>>"
+    parsed = pages.mapInArrow(_parse, StructType(
+        [*pages.drop("html").schema, *StructType.fromDDL(f"layout string, blocks {block}")]))
+
+    layouts = stored(parsed.where("size(blocks) > 0").groupBy("host", "layout", "hash").agg(F.min("page_id").alias("page_id")), "layouts")
+    order = Window.partitionBy("host", "layout").orderBy("hash")
+    chosen = layouts.withColumn("n", F.row_number().over(order)).where(F.col("n") <= sample).drop("n")
+    examples = pages.alias("p").join(chosen.alias("c"), F.col("p.page_id").eqNullSafe(F.col("c.page_id")) & (
+        F.col("p.hash") == F.col("c.hash")) & (F.col("p.host") == F.col("c.host"))).select("c.host", "c.layout", "p.html")
+    wrappers = stored(examples.groupBy("host", "layout").applyInArrow(
+        _infer, f"host string, layout string, main array<string>, own {block}"), "wrappers")
+
+    read = F.filter("blocks", lambda b: F.array_contains("main", b["path"]) & ~F.array_contains("own", b))
+    return parsed.join(wrappers, ["host", "layout"], "left").select(
+        "page_id", "url", F.coalesce(F.array_join(F.transform(read, lambda b: b["text"]), "\n"), F.lit("")).alias("text"))

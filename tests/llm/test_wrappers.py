@@ -20,3 +20,11 @@ def test_main_text(spark):
     assert got[101] == "Text 1\nEnd é"
     assert got[200] == got[201] == got[202] == ""
     assert extract(pages.limit(0)).count() == 0
+
+
+def test_template_decides_inside_and_outside_of_an_article(spark):
+    page = ("<body><div class=lead>Lead {0}</div><article><h1>Title {0}</h1><div class=box>Follow our magazine</div>"
+            "<p>Story {0} told</p></article><footer>foot {0}</footer></body>")
+    rows = [(i, f"https://a.example/{i}", page.format(f"of{i}" * 9)) for i in range(12)]
+    got = {r.page_id: r.text for r in extract(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == {i: "Lead {0}\nTitle {0}\nStory {0} told".format(f"of{i}" * 9) for i in range(12)}
