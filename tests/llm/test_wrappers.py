@@ -28,3 +28,12 @@ def test_template_decides_inside_and_outside_of_an_article(spark):
     rows = [(i, f"https://a.example/{i}", page.format(f"of{i}" * 9)) for i in range(12)]
     got = {r.page_id: r.text for r in extract(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
     assert got == {i: "Lead {0}\nTitle {0}\nStory {0} told".format(f"of{i}" * 9) for i in range(12)}
+
+
+def test_text_beside_the_largest_container_and_rare_layouts_are_whole(spark):
+    usual = "<body><h1>Title {0}</h1><div class=story><p>{1}</p></div><table><tr><td>Cell {0}</table><div class=ad>buy {0}</div></body>"
+    rare = "<body><div class=review><p>Review {0}</p></div><section><p>{1}</p></section><nav>menu</nav></body>"
+    rows = [(i, f"https://a.example/{i}", (usual if i else rare).format(i, f"word{i} " * 90)) for i in range(60)]
+    got = {r.page_id: r.text for r in extract(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got[0] == "Review 0\n" + " ".join(["word0"] * 90)
+    assert all(got[i] == f"Title {i}\n" + " ".join([f"word{i}"] * 90) + f"\nCell {i}" for i in range(1, 60))
