@@ -4,8 +4,8 @@ Emails, addresses, card and phone numbers are found by pattern; they are the pro
 entities.  A term gives one away if seeing the term makes the entity likely: the corpus says
 how often both occur together, how often the term occurs at all, and so how many bits about
 the entity the term carries.  Terms above the thresholds are marked wherever they occur.
-Copied passages repeat each other's terms, so support counts surroundings that differ in their
-smallest term hash.
+Copies repeat each other's terms, so support counts documents that also differ away from the
+entity: a signature in unrelated letters counts once per letter, near copies of a letter once.
 
 Everything is a DataFrame expression; no text leaves the JVM.
 """
@@ -15,7 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spark_dwh.llm.quality_rules import let
+from spark_dwh.llm.components import connected_components
+from spark_dwh.llm.quality_rules import let, split_words, window_hashes
 from spark_dwh.llm.tables import stored
 
 #: Kind -> pattern.  Possessive repeats keep the time linear; \G lets a match follow another.
@@ -29,6 +30,7 @@ SIGNS = {"email": "@", "ip": ".", "card": "", "phone": "+"}
 KINDS = [*PATTERNS, "term"]
 NO_SPANS = "cast(array() as array<struct<start:int,end:int,kind:int,value:string>>)"
 TERM = r"\p{L}{4,}+"
+BANDS, ROWS = 6, 3  # copies agree in all minimum hashes of some band; 99% of pairs that share 80% of their windows do
 
 
 def _digits(value: Column) -> Column:
@@ -78,33 +80,61 @@ def _terms(text: Column) -> Column:
     return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(TERM), F.lit(0)))
 
 
+def _bands(text: Column, entity: Column, reach: int) -> Column:
+    """Hashes of the text away from an entity: without its line and ``reach`` characters on both sides.
+
+    If that leaves no three words, the line may count as well, and then the whole text.
+    """
+    start = F.instr(text, entity) - 1
+    line = start - F.length(F.substring_index(F.substring(text, F.lit(1), start), "\n", -1))
+    after = F.substring(text, start + F.length(entity) + 1, F.length(text))
+    rest = F.length(F.substring_index(after, "\n", 1))
+
+    def windows(before: Column, skipped: Column) -> Column:
+        words = split_words(F.concat_ws("\n", F.substring(text, F.lit(1), before), F.substring(after, skipped + 1, F.length(text))))
+        return let(let(words, window_hashes), lambda found: F.when(F.size(found) > 0, found))
+    near = F.greatest(start - reach, F.lit(0))
+    chosen = F.coalesce(windows(F.least(line, near), F.greatest(rest, F.lit(reach))), windows(near, F.lit(reach)),
+                        F.array(F.xxhash64(text)))
+    return let(chosen, lambda found: F.array(*[F.xxhash64(F.lit(band), *[
+        F.array_min(F.transform(found, lambda h, k=band * ROWS + row: F.xxhash64(h, F.lit(k)))) for row in range(ROWS)])
+        for band in range(BANDS)]))
+
+
 def disclosing_terms(docs: DataFrame, support: int, percent: int, bits: float, reach: int) -> DataFrame:
     """Terms (term) that reveal one entity.
 
-    Such a term stands within ``reach`` characters of the entity in at least ``support`` different
-    surroundings, in at least ``percent`` of the documents that hold the term anywhere, and it
-    carries at least ``bits`` about the entity.  The empty term counts the entity's documents.
+    Such a term stands anywhere in at least ``support`` different documents with the entity, which
+    with their copies are at least ``percent`` of the documents that hold the term, and it carries
+    at least ``bits`` about the entity.  Documents that are alike except for the entity's line and
+    ``reach`` characters around it are copies.
+
+    Only entities that can reach these limits are followed, so few documents' terms are counted.
     """
-    def around(span: Column) -> Column:
-        before = F.substring("text", F.greatest(span["start"] - reach, F.lit(0)) + 1, F.least(span["start"], F.lit(reach)))
-        return F.concat_ws(" ", before, F.substring("text", span["end"] + 1, F.lit(reach)))
-
-    def with_terms(span: Column) -> Column:
-        return let(_terms(around(span)), lambda terms: F.transform(
-            F.array_union(F.array(F.lit("")), terms),
-            lambda term: F.struct(span["value"].alias("entity"), term.alias("term"), F.coalesce(
-                F.array_min(F.transform(terms, lambda t: F.xxhash64(t))), F.lit(0)).alias("family"))))
-
-    found = docs.select("text", base_spans(F.col("text")).alias("spans")).where(F.size("spans") > 0)
-    pairs = found.select(F.explode(F.array_distinct(F.flatten(F.transform("spans", with_terms)))).alias("pair"))
-    pairs = stored(pairs.groupBy("pair.entity", "pair.term").agg(
-        F.countDistinct("pair.family").alias("families"), F.count("*").alias("together")).where(F.col("families") >= support), "pairs")
-    if pairs.where("term <> ''").isEmpty():
-        return pairs.select("term").limit(0)
+    total = docs.count()
+    found = docs.select(F.xxhash64("text").alias("hash"), base_spans(F.col("text")).alias("spans")).where(F.size("spans") > 0)
+    found = stored(found.select("hash", F.explode(F.array_distinct("spans.value")).alias("entity")), "entities")
+    entities = stored(found.groupBy("entity").agg(F.count("*").alias("entity_documents"), F.countDistinct("hash").alias("texts"))
+                      .where((F.col("texts") >= support) & (F.log2(total / F.col("entity_documents")) >= bits)), "likely")
+    none = entities.select(F.col("entity").alias("term")).limit(0)
+    if entities.isEmpty():
+        return none
+    holders = stored(found.join(entities, "entity").select("hash", "entity").distinct(), "holders")
+    texts = docs.withColumn("hash", F.xxhash64("text"))
+    bands = stored(texts.join(holders, "hash").select("hash", "entity", F.transform(
+        _bands(F.col("text"), F.col("entity"), reach), lambda h: F.xxhash64("entity", h)).alias("bands")).distinct(), "bands")
+    groups = connected_components(bands.select(F.col("bands")[0].alias("a"), F.explode(F.slice("bands", 2, BANDS)).alias("b")))
+    families = stored(bands.join(groups, F.col("bands")[0] == F.col("node")).select("hash", "entity", F.col("component").alias("family")), "families")
+    different = families.groupBy("entity").agg(F.countDistinct("family").alias("n")).where(F.col("n") >= support)
+    families = stored(families.join(different, "entity", "left_semi"), "supported")
+    pairs = stored(texts.join(families, "hash").select("entity", "family", F.explode(_terms(F.col("text"))).alias("term"))
+                   .groupBy("entity", "term").agg(F.countDistinct("family").alias("families"), F.count("*").alias("together"))
+                   .where(F.col("families") >= support), "pairs")
+    if pairs.isEmpty():
+        return none
     words = docs.select(F.explode(_terms(F.col("text"))).alias("term"))
     held = words.join(stored(pairs.select("term").distinct(), "near"), "term").groupBy("term").agg(F.count("*").alias("documents"))
-    entities = pairs.where("term = ''").select("entity", F.col("together").alias("entity_documents"))
-    information = F.log2(F.col("together") / F.col("documents") * docs.count() / F.col("entity_documents"))
+    information = F.log2(F.col("together") / F.col("documents") * total / F.col("entity_documents"))
     return stored(pairs.join(held, "term").join(entities, "entity")
                   .where((100 * F.col("together") >= percent * F.col("documents")) & (information >= bits))
                   .select("term").distinct(), "terms")

@@ -55,3 +55,22 @@ def test_disclosing_terms_are_marked_everywhere_but_copies_do_not_count(spark):
     assert "ask [term] under [phone] today" in clean[0] and clean[10].startswith("visit Uniquetown or write to [email] soon")
     assert clean[117] == "[term] was here" and clean[118] is None and clean[119] == ""
     assert pii.with_spans(docs.limit(0)).select(F.size("spans")).count() == 0
+
+
+def test_fixed_signature_and_distant_names_disclose_but_near_copies_do_not(spark):
+    # Made-up letters, names and numbers.
+    rnd = random.Random(5)
+
+    def words(n):
+        return " ".join("".join(rnd.choices("abcdefghij", k=7)) for _ in range(n))
+    line = "with kind regards from your advisor Quendolin in the northern branch office, call +1 499 555 6503"
+    rows = [f"{words(40)} {line}" for _ in range(12)]
+    rows += [f"Dear Wolperting, {words(40)} +1 499 555 7704" for _ in range(12)]
+    copied = words(150).split()
+    for i in range(12):
+        copied[10 * i] = words(1)
+        rows.append(" ".join([*copied, "Copytown", "one@example.org"]))
+    rows += [words(20) for _ in range(300)]
+    docs = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
+    terms = {s.value for r in pii.with_spans(docs, bits=3.0).collect() for s in r.spans if s.kind == pii.KINDS.index("term")}
+    assert {"Quendolin", "Wolperting"} <= terms and "Copytown" not in terms
