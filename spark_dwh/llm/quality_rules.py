@@ -3,7 +3,7 @@
 Lines are normalised and hashed, and the distinct documents holding each line are counted per
 host.  Lines above the limit are removed, and a document of which too little is left is
 rejected.  Copies of one document must not condemn its own lines, so documents are told apart
-by their smallest window hash, which copies with small edits share.
+by what they hold besides widely held lines: by the smallest window hash of their other lines.
 
 Everything is a DataFrame expression.  ``let`` binds a value that a lambda uses many times;
 written inline it would be computed again for every element.
@@ -56,16 +56,16 @@ def normalised(line: Column) -> Column:
 
 
 def measure(docs: DataFrame, host: str) -> DataFrame:
-    """Counts of each text, its family, and the hash and length of each line; one pass over the text."""
+    """Counts of each text, and the hash, length and smallest window hash of each line; one pass over the text."""
     texts = docs.select("doc_id", F.col(host).alias("host"), F.coalesce("text", F.lit("")).alias("text"))
     of_words = let(split_words(F.col("text")), lambda words: F.struct(
         F.size(words).cast("bigint").alias("n_words"),
         F.length(F.array_join(words, "")).cast("bigint").alias("word_chars"),
-        let(window_hashes(words), lambda windows: F.struct(
-            F.array_min(windows).alias("family"), words_in_repeats(windows).alias("n_repeat_words"))).alias("windows")))
+        let(window_hashes(words), words_in_repeats).alias("n_repeat_words")))
     of_lines = let(F.filter(F.split("text", "\n"), lambda x: x.rlike(r"[^\x20\x09-\x0D]")), lambda x: F.struct(
         (F.size(x) - F.size(F.array_distinct(x))).cast("bigint").alias("n_dup_lines"),
-        F.transform(x, lambda y: F.struct(normalised(y).alias("line"), F.length(y).alias("size"))).alias("all")))
+        F.transform(x, lambda y: F.struct(normalised(y).alias("line"), F.length(y).alias("size"), F.coalesce(
+            F.array_min(let(split_words(y), window_hashes)), normalised(y)).alias("low"))).alias("all")))
     symbols = F.length("text") - F.length(F.regexp_replace("text", r"[#*$%&|<>]", ""))
     return texts.select("doc_id", "host", F.xxhash64("text").alias("hash"), symbols.cast("bigint").alias("n_symbols"),
                         of_words.alias("words"), of_lines.alias("lines"))
@@ -84,15 +84,25 @@ def judge(docs: DataFrame, host: str = "source", min_words: int = 50, max_repeat
     """
     measured = stored(measure(docs, host), "measured")
     key = ["doc_id", "host", "hash"]
-    lines = measured.select(*key, F.col("words.windows.family").alias("family"), F.explode("lines.all").alias("x")).select(*key, "family", "x.line")
-    frequent = stored(lines.groupBy("host", "line").agg(F.countDistinct(F.coalesce("family", "hash")).alias("n"))
-                      .where(F.col("n") > line_limit).select(F.col("host").alias("f_host"), F.col("line").alias("f_line")),
-                      "frequent")
-    found = (lines.join(frequent, F.col("host").eqNullSafe(F.col("f_host")) & (F.col("line") == F.col("f_line")), "left_semi")
-             .groupBy(*[F.col(c).alias(f"f_{c}") for c in key]).agg(F.collect_set("line").alias("frequent_lines")))
     same = [F.col(c).eqNullSafe(F.col(f"f_{c}")) for c in key]
+
+    def holding(lines: DataFrame, listed: DataFrame, name: str) -> DataFrame:
+        """The listed (l_host, l_line) among ``lines`` (key, line), gathered per document."""
+        return (lines.join(listed, F.col("host").eqNullSafe(F.col("l_host")) & (F.col("line") == F.col("l_line")), "left_semi")
+                .groupBy(*[F.col(c).alias(f"f_{c}") for c in key]).agg(F.collect_set("line").alias(name)))
+
+    def above(counted: DataFrame, name: str) -> DataFrame:
+        return stored(counted.where(F.col("n") > line_limit).select(F.col("host").alias("l_host"), F.col("line").alias("l_line")), name)
+
+    lines = measured.select(*key, F.explode("lines.all.line").alias("line"))
+    wide = holding(lines, above(lines.groupBy("host", "line").agg(F.count("*").alias("n")), "wide"), "wide")
+    others = F.filter("lines.all", lambda x: ~F.array_contains("wide", x["line"]))
+    told = stored(measured.join(wide, same[0] & same[1] & same[2]).select(*key, "wide", F.coalesce(
+        F.array_min(F.transform(others, lambda x: x["low"])), "hash").alias("family")), "told")
+    lines = told.select(*key, "family", F.explode("wide").alias("line"))
+    found = holding(lines, above(lines.groupBy("host", "line").agg(F.countDistinct("family").alias("n")), "frequent"), "frequent_lines")
     judged = measured.join(found, same[0] & same[1] & same[2], "left").select(
-        *key, "words.n_words", "words.word_chars", "n_symbols", "lines.n_dup_lines", "words.windows.n_repeat_words",
+        *key, "words.n_words", "words.word_chars", "n_symbols", "lines.n_dup_lines", "words.n_repeat_words",
         "frequent_lines", F.aggregate(
             F.filter("lines.all", lambda x: F.array_contains("frequent_lines", x["line"])), F.lit(0),
             lambda total, x: total + x["size"]).alias("removed"), F.aggregate(

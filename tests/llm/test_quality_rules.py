@@ -46,3 +46,15 @@ def test_frequent_lines_go_and_depleted_documents_with_them(spark):
     assert all(notice.upper() not in kept[i].text and kept[i].text.count("\n") == 1 and kept[i].frequent_lines == "mine" for i in range(6))
     assert kept[11].text == rows[7][1]
     assert quality_rules.keep_good(docs.limit(0)).count() == 0
+
+
+def test_documents_of_mostly_shared_text_count_each(spark):
+    rnd = random.Random(3)
+
+    def own(n):
+        return " ".join("".join(rnd.choices("abcdefgh", k=6)) for _ in range(n))
+    passage = "\n".join(own(30) for _ in range(10))
+    rows = [(i, f"{passage}\n{own(15)}", "a", None, None) for i in range(12)]
+    rows += [(20 + i, own(60), "a", None, None) for i in range(3)]
+    kept = quality_rules.keep_good(spark.createDataFrame(rows, SCHEMA), line_limit=10).collect()
+    assert {r.doc_id for r in kept} == {20, 21, 22}
