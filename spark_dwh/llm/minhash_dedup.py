@@ -62,8 +62,8 @@ def _describe(size: int, places: int):
                     counts.append(len(items))
                     signatures.append(signature(items, places).tobytes() if len(items) else None)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(counts, pa.int64()), pa.array(classes, pa.int64()),
-                 pa.array(signatures, pa.binary())], ["doc_id", "n_shingles", "class", "signature"])
+                [batch.column("doc_id"), batch.column("hash"), pa.array(counts, pa.int64()), pa.array(classes, pa.int64()),
+                 pa.array(signatures, pa.binary())], ["doc_id", "hash", "n_shingles", "class", "signature"])
     return run
 
 
@@ -157,21 +157,16 @@ def _likely_in(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     return marked.where(F.getbit(byte, (place % 8).cast("int")) == 1).select(*docs.columns)
 
 
-def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
-    """One row per row of ``docs`` (doc_id, text): doc_id, n_shingles, component_id, kept.
+def grouped(docs: DataFrame, shingle: int, percent: int) -> DataFrame:
+    """One row per row of ``docs`` (doc_id, text): doc_id, hash of the text, n_shingles, component_id and group.
 
-    Words are lower-cased (A-Z only) runs of other than white space.  Two documents are linked
-    if their sets of ``shingle``-word runs have ``100 * shared >= percent * union``; with fewer
-    words the whole text is the one run.  component_id is the smallest doc_id that links lead
-    to, and kept marks its rows.  A text without words, or a null text, has no set and is linked
-    with nothing.  Repeated rows get equal results.  A null doc_id stands for a group only if
-    the group has no other.  Other columns are ignored; an empty table gives an empty one.
+    The group is null for a text without words.  Groups may share a component_id if ids repeat.
     """
     ship_package(docs.sparkSession)
     chunks = chunks_for(percent / 100)
     docs = docs.select("doc_id", "text")
-    found = stored(docs.mapInArrow(_describe(shingle, chunks * WIDTH),
-                                   "doc_id long, n_shingles long, class long, signature binary"), "signatures")
+    found = stored(docs.withColumn("hash", F.xxhash64("text")).mapInArrow(_describe(shingle, chunks * WIDTH),
+                                   "doc_id long, hash long, n_shingles long, class long, signature binary"), "signatures")
     classes = stored(found.where("class is not null").groupBy("class").agg(
         F.min("doc_id").alias("first_id"), F.first("signature").alias("signature"),
         F.first("n_shingles").alias("n_shingles")), "classes")
@@ -197,20 +192,43 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Dat
     roots = classes.select("class", "first_id").join(groups, "class", "left").select(
         "class", "first_id", F.coalesce("component", "class").alias("root"))
     ids = roots.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    labels = roots.join(ids, "root").select("class", "component_id")
-    labelled = found.join(labels, "class", "left").withColumn(
-        "component_id", F.expr("if(class is null, doc_id, component_id)"))
-    return labelled.select("doc_id", "n_shingles", "component_id",
-                           F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"))
+    labels = roots.join(ids, "root").select("class", "component_id", F.col("root").alias("group"))
+    return found.join(labels, "class", "left").select("doc_id", "hash", "n_shingles", F.expr(
+        "if(class is null, doc_id, component_id)").alias("component_id"), "group")
+
+
+def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
+    """One row per row of ``docs`` (doc_id, text): doc_id, n_shingles, component_id, kept.
+
+    Words are lower-cased (A-Z only) runs of other than white space.  Two documents are linked
+    if their sets of ``shingle``-word runs have ``100 * shared >= percent * union``; with fewer
+    words the whole text is the one run.  component_id is the smallest doc_id that links lead
+    to, and kept marks its rows.  A text without words, or a null text, has no set and is linked
+    with nothing.  Repeated rows get equal results.  A null doc_id stands for a group only if
+    the group has no other.  Other columns are ignored; an empty table gives an empty one.
+    """
+    return grouped(docs, shingle, percent).select("doc_id", "n_shingles", "component_id",
+                                                  F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"))
 
 
 def keep_first(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
-    """The rows of ``docs``, all columns, whose doc_id stands for its group; one row per id.
+    """The rows of ``docs``, all columns, without those whose text is a near duplicate of a kept row's.
 
-    Documents without words are linked with nothing, so they stay.
+    Of each group one row with the smallest doc_id stays; a null id comes last.  Different texts
+    may share an id, so rows are judged by id and text.  Documents without words are linked with
+    nothing, so they stay.
     """
-    ids = stored(near_duplicates(docs, shingle, percent).groupBy(F.col("doc_id").alias("_id"))
-                 .agg(F.max("kept").alias("kept"), F.count("*").alias("rows")), "kept")
-    dropped = stored(ids.where("not kept").select("_id"), "dropped")  # the fewer ids, so the smaller side of the join
-    found = docs.join(dropped, F.col("doc_id").eqNullSafe(F.col("_id")), "left_anti")
-    return found if ids.where("kept and rows > 1").isEmpty() else found.dropDuplicates(["doc_id"])
+    rows = stored(grouped(docs, shingle, percent).where("group is not null")
+                  .groupBy(F.col("doc_id").alias("id"), "hash", "group").agg(F.count("*").alias("rows")), "rows")
+    first = rows.groupBy("group").agg(F.min(F.struct(F.col("id").isNull().alias("last"), "id", "hash")).alias("first"))
+    judged = rows.join(first, "group").withColumn("kept", F.col("id").eqNullSafe(F.col("first.id")) & (F.col("hash") == F.col("first.hash")))
+    dropped = stored(judged.where("not kept").select("id", "hash"), "dropped")  # the fewer rows, so the smaller side of the join
+    repeated = stored(judged.where("kept and rows > 1").select("id", "hash"), "repeated")
+
+    def without(left: DataFrame, right: DataFrame, how: str = "left_anti") -> DataFrame:
+        return left.alias("d").join(right.alias("r"), F.col("d.doc_id").eqNullSafe(F.col("r.id"))
+                                    & (F.xxhash64("d.text") == F.col("r.hash")), how)
+    found = without(docs, dropped)
+    if repeated.isEmpty():
+        return found
+    return without(found, repeated).union(without(found, repeated, "left_semi").dropDuplicates(["doc_id", "text"]))

@@ -5,7 +5,7 @@ import re
 
 import numpy as np
 
-from spark_dwh.llm.minhash_dedup import chunks_for, linked_forest, near_duplicates
+from spark_dwh.llm.minhash_dedup import chunks_for, keep_first, linked_forest, near_duplicates
 
 
 def brute(rows, size, percent):
@@ -77,3 +77,13 @@ def test_blocks_keep_every_connection():
         return {frozenset(i for i in range(60) if root[i] == r) for r in root}
     assert groups(whole) == groups(parts)
     assert chunks_for(0.85) < chunks_for(0.8)
+
+
+def test_different_texts_with_one_id_or_none_stay(spark):
+    text, other, third = (" ".join(f"{c}{i}" for i in range(60)) for c in "abc")
+    rows = [(1, text), (5, text), (5, other), (5, third), (5, third), (None, text + " more"), (None, "alone here"),
+            (None, "on its own"), (None, None), (7, ""), (7, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = sorted(((r.doc_id, r.text) for r in keep_first(docs).collect()), key=str)
+    assert kept == sorted([(1, text), (5, other), (5, third), (None, "alone here"), (None, "on its own"), (None, None),
+                           (7, ""), (7, "")], key=str)
