@@ -77,12 +77,16 @@ def _fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def fit(labelled: DataFrame, most_rows: int = 10_000) -> dict[str, np.ndarray]:
     """Non-zero weights from ``labelled`` (text, label 0 or 1).
 
-    Of more than ``most_rows`` rows, those with the smallest text hashes are used.  Rows without
-    a label are ignored; without rows, every score is one half.
+    Copies of a text with one label count once.  Of more than ``most_rows`` different texts, those
+    with the smallest hashes are used.  Rows without a label are ignored; without rows, every
+    score is one half.
     """
     ship_package(labelled.sparkSession)
-    sample = (labelled.where("label is not null").select(F.coalesce("text", F.lit("")).alias("text"), F.col("label").cast("int"))
-              .orderBy(F.xxhash64("text"), "label").limit(most_rows).coalesce(1))
+    texts = (labelled.where("label is not null").select(F.coalesce("text", F.lit("")).alias("text"), F.col("label").cast("int"))
+             .withColumn("hash", F.xxhash64("text")))
+    chosen = texts.select("hash", "label").distinct().orderBy("hash", "label").limit(most_rows)
+    sample = (texts.join(chosen, ["hash", "label"], "left_semi").groupBy("hash", "label").agg(F.min("text").alias("text"))
+              .orderBy("hash", "label").select("text", "label").coalesce(1))
     model = sample.mapInArrow(_fit, "feature long, weight double").toPandas()
     return {"feature": model["feature"].to_numpy(), "weight": model["weight"].to_numpy()}
 

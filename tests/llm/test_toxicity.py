@@ -32,3 +32,11 @@ def test_held_out_accuracy(spark):
 def test_without_labels_every_score_is_one_half(spark):
     docs = spark.createDataFrame([("a b", None)], "text string, label int")
     assert toxicity.score(docs, toxicity.fit(docs)).first().score == 0.5
+
+
+def test_copies_do_not_fill_the_training_sample(spark):
+    # Invented words stand for insults.
+    rows = [(f"calm{i} words here", 0) for i in range(100)] + [(f"grumbleface{i % 2} said{i}", 1) for i in range(100)]
+    copied = spark.createDataFrame(rows + [row for row in rows[:100] for _ in range(30)], "text string, label int")
+    once, often = (toxicity.fit(docs, most_rows=150) for docs in (spark.createDataFrame(rows, "text string, label int"), copied))
+    assert len(once["feature"]) and all((once[k] == often[k]).all() for k in once)
