@@ -7,7 +7,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spark_dwh.llm import byte_bpe, exact_search, minhash_dedup, mixing, pii, quality_rules, secrets_crf, token_counts, toxicity, wrappers
+from spark_dwh.llm import (byte_bpe, exact_search, merkle, minhash_dedup, mixing, packing, pii, quality_rules, secrets_crf,
+                           token_alignment, token_counts, toxicity, wrappers)
+from spark_dwh.llm.tables import stored
 from spark_dwh.sources.tables import read_table
 
 
@@ -100,3 +102,46 @@ def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Main text of every page and its length."""
     return wrappers.extract(read_table(spark, sf_dir, "pages")).select(
         "page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def tamper_check(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Merkle manifest of all documents per language, and whether each still proves its place.
+
+    The texts of a third of the documents, by a checksum of the id, are lower-cased after the
+    manifest was made: their proofs lead to another root unless the text had no capitals.
+    """
+    capitals = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    fields = ["doc_id", "source", "lang", "n_chars"]
+    changed = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 0, F.lit(False))
+    leaves = read_table(spark, sf_dir, "documents").select("doc_id", "lang", merkle.leaf_digest(*fields, "text").alias("leaf"), F.when(
+        changed, merkle.leaf_digest(*fields, F.translate("text", capitals, capitals.lower()))).alias("changed"))
+    return merkle.manifest(leaves, "lang", ["doc_id"]).select(
+        "doc_id", "leaf", "subroot", "root", merkle.proof_digest().alias("proof_sha256"),
+        merkle.folded(F.coalesce("changed", "leaf")).alias("folded_root")).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def tokenizer_links(spark: SparkSession, sf_dir: str, folder: str | None = None) -> DataFrame:
+    """How the tokens of a byte-level and a piece tokenizer line up in every document.
+
+    ``folder`` holds byte_bpe_50k.json and piece_bpe_32k.model; by default the one TOKENIZER_DIR names.
+    """
+    folder = folder or os.environ["TOKENIZER_DIR"]
+    aligned = token_alignment.align(read_table(spark, sf_dir, "documents").select("doc_id", "text"),
+                                    token_alignment.read_byte_level(os.path.join(folder, "byte_bpe_50k.json")),
+                                    token_alignment.read_pieces(os.path.join(folder, "piece_bpe_32k.model")))
+    listed = F.array_join(F.transform("groups", lambda g: F.concat_ws(
+        "|", *[F.array_join(g[side].cast("array<string>"), ",") for side in "ab"])), ";")
+    return token_alignment.score_links(aligned.select(
+        "doc_id", *token_alignment.COUNTS, "links",
+        F.when(F.col("n_groups") > 0, F.sha2(listed, 256)).otherwise("").alias("groups_sha256"))).select(
+        "doc_id", *token_alignment.COUNTS, "n_best", "count_sum", "groups_sha256")
+
+
+def training_sequences(spark: SparkSession, sf_dir: str, tokenizer: str | None = None) -> DataFrame:
+    """Place of every piece of every document in sequences of 2,048 tokens.
+
+    ``tokenizer`` is a file of the tokenizers library, by default word_bpe_49k.json in TOKENIZER_DIR.
+    """
+    tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    pieces = packing.token_pieces(read_table(spark, sf_dir, "documents").select("doc_id", "text"), packing.read_tokenizer(tokenizer))
+    return packing.pack(stored(pieces.drop("ids"), "pieces"))
