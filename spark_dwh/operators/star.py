@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spark_dwh.operators.incremental import open_versions
 from spark_dwh.operators.keys import assign_keys, extend_keys
+from spark_dwh.operators.skew import lookup_join
 from spark_dwh.operators.vault import OPEN_END
+from spark_dwh.session import cut_lineage
 
 
 # Largest dimension (in rows) joined to a fact by broadcast; larger ones are shuffled.
@@ -57,31 +59,44 @@ def load_dim_date(dim: DataFrame | None, sat_orders: DataFrame) -> DataFrame:
                        F.year(d).alias("year"))
 
 
-def fact_sales(stage_orders: DataFrame, clean_filter, link_op: DataFrame, link_oc: DataFrame,
-               link_pw: DataFrame, sat_orders: DataFrame, sat_products: DataFrame, dim_date: DataFrame,
-               dim_product: DataFrame, dim_client: DataFrame, dim_warehouse: DataFrame) -> DataFrame:
+def fact_sales(stage_orders: DataFrame, clean_filter, link_pw: DataFrame, sat_orders: DataFrame,
+               sat_products: DataFrame, dim_date: DataFrame, dim_product: DataFrame, dim_client: DataFrame,
+               dim_warehouse: DataFrame, hot_products: list | None = None, hot_clients: list | None = None) -> DataFrame:
     """One row per distinct staged order per warehouse holding its product.
 
-    This grain repeats a sale once per holding warehouse, so the sum of
-    ``sales_amount`` is not revenue.  Joins keyed by order run first; the fan-out to
-    warehouses runs last so it multiplies the fewest rows.
+    This grain repeats a sale once per holding warehouse, so the sum of ``sales_amount`` is
+    not revenue.  An order is linked to its product and client exactly if both are in their
+    dimensions, so the joins that fetch the keys also decide which orders count.
+
+    Sales are numbered before they fan out: sorted by how many warehouses hold their
+    product, each takes that many numbers in a row.  So the sort and its table cover the
+    orders, not the far larger fact.
     """
     orders = (clean_filter(stage_orders)
-              .select("order_id", "client_id", "product_id", "order_date", "quantity").distinct())
-    orders = (orders.join(link_op.select("order_id", "product_id"), ["order_id", "product_id"], "left_semi")
-              .join(link_oc.select("order_id", "client_id"), ["order_id", "client_id"], "left_semi"))
-    open_date = current(sat_orders).select("order_id", F.col("order_date").alias("date_value"))
-    prod = (dim_product.select("product_id", "product_key")
-            .join(current(sat_products).select("product_id", "price"), "product_id"))
-    facts = (orders.join(open_date, "order_id")
-             .join(counted_broadcast(dim_date.select("date_value", "date_key")), "date_value")
-             .join(prod, "product_id")
-             .join(dim_client.select("client_id", "client_key"), "client_id")
-             .join(link_pw.select("product_id", "warehouse_id"), "product_id")
-             .join(counted_broadcast(dim_warehouse.select("warehouse_id", "warehouse_key")), "warehouse_id"))
-    facts = facts.select("date_key", "product_key", "client_key", "warehouse_key", "quantity",
-                         (F.col("quantity") * F.col("price")).cast("decimal(10,2)").alias("sales_amount"))
-    return assign_keys(facts, "sales_key").select("sales_key", *facts.columns)
+              .select("order_id", "client_id", "product_id", F.col("order_date").cast("date"), "quantity")
+              .repartition("order_id").distinct().drop("order_date"))
+    holders = (link_pw.select("product_id", "warehouse_id")
+               .join(counted_broadcast(dim_warehouse.select("warehouse_id", "warehouse_key")), "warehouse_id")
+               .groupBy("product_id").agg(F.sort_array(F.collect_list("warehouse_key")).alias("warehouse_keys")))
+    products = cut_lineage(dim_product.select("product_id", "product_key").join(holders, "product_id")
+                           .join(current(sat_products).select("product_id", "price"), "product_id")
+                           .withColumn("holders", F.size("warehouse_keys")))
+    sales = (orders.join(current(sat_orders).select("order_id", F.col("order_date").alias("date_value")), "order_id")
+             .join(counted_broadcast(dim_date.select("date_value", "date_key")), "date_value"))
+    sales = lookup_join(sales, products.select("product_id", "product_key", "price", "holders"), "product_id", hot_products or [])
+    sales = lookup_join(sales, dim_client.select("client_id", "client_key"), "client_id", hot_clients or []).select(
+        "holders", "order_id", "date_key", "product_id", "product_key", "client_key", "quantity",
+        (F.col("quantity") * F.col("price")).cast("decimal(10,2)").alias("sales_amount"))
+    numbered = assign_keys(sales, "number", ["holders", "order_id"])
+    # One row per count of holding warehouses: the first sale with it, and the keys taken before.
+    taken = Window.orderBy("holders").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = numbered.groupBy("holders").agg(F.min("number").alias("first"), F.count("*").alias("n")).select(
+        "holders", "first", F.coalesce(F.sum(F.col("n") * F.col("holders")).over(taken), F.lit(0)).alias("before"))
+    placed = numbered.join(F.broadcast(blocks), "holders")
+    fanned = lookup_join(placed, products.select("product_id", "warehouse_keys"), "product_id", hot_products or []).select(
+        "*", F.posexplode("warehouse_keys").alias("position", "warehouse_key"))
+    key = F.col("before") + (F.col("number") - F.col("first")) * F.col("holders") + F.col("position") + 1
+    return fanned.select(key.alias("sales_key"), "date_key", "product_key", "client_key", "warehouse_key", "quantity", "sales_amount")
 
 
 def fact_inventory(stock: DataFrame, dim_date: DataFrame, dim_product: DataFrame,

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from spark_dwh.operators.incremental import assert_no_conflicts, insert_if_absent, scd2_merge
 from spark_dwh.operators.keys import assign_keys
+from spark_dwh.operators.skew import lookup_join
 
 # Satellite versions that are still current end at this instant.
 OPEN_END = dt.datetime(9999, 12, 31, 23, 59, 59)
@@ -48,19 +49,28 @@ def link_pairs(clean_orders: DataFrame, other: str, pending: DataFrame | None =
     return pairs.groupBy("order_id", other).agg(F.min("first_ts").alias("first_ts"))
 
 
-def load_link(link: DataFrame | None, pairs: DataFrame, other: str, hub_other: DataFrame) -> DataFrame:
+def load_link(link: DataFrame | None, pairs: DataFrame, other: str, hub_other: DataFrame,
+              hot: list | None = None) -> DataFrame:
     """(order, other key) pairs whose other key is in its hub.
 
     The load date is the first extract carrying the pair, or the extract that brought
     the other key into its hub if that is later.  Pairs whose key is not in the hub yet
     stay pending (see ``pending_pairs``) and are added once it arrives.  Every cleansed
-    order id is in the order hub by construction, so that hub needs no join.
+    order id is in the order hub by construction, so that hub needs no join.  ``hot``
+    names other keys with a large share of the pairs, whose rows are spread over all tasks.
     """
     hub = hub_other.select(F.col("business_key").alias(other), F.col("load_date").alias("hub_ts"))
-    rows = (pairs.join(hub, other, "inner")
+    rows = (lookup_join(pairs, hub, other, hot or [])
             .select("order_id", other, F.greatest("first_ts", "hub_ts").alias("load_date"),
                     F.lit(RECORD_SOURCE).alias("record_source")))
-    return insert_if_absent(link, rows, ["order_id", other], order_by=["load_date"])
+    return _add_new(link, rows, ["order_id", other])
+
+
+def _add_new(link: DataFrame | None, rows: DataFrame, keys: list[str]) -> DataFrame:
+    """``link`` with those of ``rows``, one per key, that it lacks."""
+    if link is None:
+        return rows
+    return link.unionByName(rows.join(link.select(*keys), keys, "left_anti").select(*link.columns))
 
 
 def pending_pairs(pairs: DataFrame, other: str, hub_other: DataFrame) -> DataFrame:
@@ -79,7 +89,7 @@ def rank_warehouses(warehouses: DataFrame) -> DataFrame:
 
 
 # Largest warehouse count joined to ranked products by broadcast; above it, rank slots are
-# expanded and joined on (extract, rank).
+# expanded and joined on the rank.
 BROADCAST_WAREHOUSES = 100_000
 
 
@@ -88,50 +98,40 @@ def load_product_warehouse(link: DataFrame | None, raw_products: DataFrame, raw_
     """Give every warehouse the ``capacity`` lowest product ids seen by each extract.
 
     At extract E the distinct product ids staged up to E are ranked ascending; a
-    warehouse holds ranks 1..capacity, kept where product and warehouse are in their
-    hubs by E.  Only the lowest ``max(capacity)`` ids per extract can ever qualify, so
-    each extract keeps a bounded top list (planned as a partial group limit before the
-    shuffle) instead of pairing every product with every warehouse.
-    ``extracts`` holds one ``extract_date`` per extract.
+    warehouse holds ranks 1..capacity, kept where the product is in its hub by E.
+    Warehouses are staged with the first extract, so a known one is known at every extract.
+
+    A product's rank only rises as more products arrive, so what counts is its rank at the
+    first extract that finds it in its hub: one row per product meets the warehouses.  Only
+    the lowest ``max(capacity)`` ids of an extract can ever qualify, so each extract keeps a
+    bounded top list.  ``extracts`` holds one ``extract_date`` per extract.
     """
     wh = raw_warehouses.filter(F.col("warehouse_id").isNotNull()).select("warehouse_id", "capacity").distinct()
     assert_no_conflicts(wh, ["warehouse_id"], ["capacity"], "shop_warehouses capacity")
     max_cap, n_wh = wh.agg(F.max("capacity"), F.count(F.lit(1))).first()
-    wh = wh.filter(F.col("capacity") > 0)
+    max_cap = max(max_cap or 0, 0)
     first_seen = (raw_products.filter(F.col("product_id").isNotNull())
                   .groupBy("product_id").agg(F.min("extract_date").alias("first_extract")))
+    # A product among the lowest max_cap ids at any extract is among them in its own first
+    # extract, so each first extract keeps at most max_cap products before the expansion.
+    first_seen = (first_seen.withColumn("r0", F.row_number().over(
+                      Window.partitionBy("first_extract").orderBy("product_id")))
+                  .filter(F.col("r0") <= max_cap).drop("r0"))
     ext = F.broadcast(extracts.select(F.col("extract_date").alias("e")).distinct())
-    if not max_cap or max_cap <= 0:
-        rows = first_seen.limit(0).select("product_id", F.lit(None).cast("bigint").alias("warehouse_id"),
-                                          F.lit(None).cast("timestamp_ntz").alias("load_date"))
+    ranked = (first_seen.join(ext, F.col("e") >= F.col("first_extract"))
+              .withColumn("rank", F.row_number().over(Window.partitionBy("e").orderBy("product_id")))
+              .filter(F.col("rank") <= max_cap))
+    hubp = hub_products.select(F.col("business_key").alias("product_id"), F.col("load_date").alias("hub_p"))
+    entered = (ranked.join(hubp, "product_id").filter(F.col("hub_p") <= F.col("e").cast("timestamp_ntz"))
+               .groupBy("product_id").agg(F.min(F.struct("e", "rank")).alias("entry"))
+               .select("product_id", F.col("entry.e").cast("timestamp_ntz").alias("load_date"), F.col("entry.rank").alias("rank")))
+    known = (wh.filter(F.col("capacity") > 0)
+             .join(hub_warehouses.select(F.col("business_key").alias("warehouse_id")), "warehouse_id"))
+    if n_wh <= BROADCAST_WAREHOUSES:
+        held = entered.join(F.broadcast(known), F.col("rank") <= F.col("capacity"))
     else:
-        # A product among the lowest max_cap ids at any extract is among them in its own first
-        # extract, so each first extract keeps at most max_cap products before the expansion.
-        first_seen = (first_seen.withColumn("r0", F.row_number().over(
-                          Window.partitionBy("first_extract").orderBy("product_id")))
-                      .filter(F.col("r0") <= max_cap).drop("r0"))
-        per_extract = first_seen.join(ext, F.col("e") >= F.col("first_extract"))
-        ranked = (per_extract.withColumn("rank", F.row_number().over(Window.partitionBy("e").orderBy("product_id")))
-                  .filter(F.col("rank") <= max_cap))
-        ranks_in = ranked.groupBy("e").agg(F.max("rank").alias("n_e"))
-        hubp = hub_products.select(F.col("business_key").alias("product_id"), F.col("load_date").alias("hub_p"))
-        ranked = (ranked.join(hubp, "product_id")
-                  .filter(F.col("hub_p") <= F.col("e").cast("timestamp_ntz")))
-        hubw = hub_warehouses.select(F.col("business_key").alias("warehouse_id"), F.col("load_date").alias("hub_w"))
-        known = wh.join(hubw, "warehouse_id")
-        if n_wh <= BROADCAST_WAREHOUSES:
-            # A counted, small warehouse list: every ranked product meets it in a broadcast join.
-            held = ranked.join(F.broadcast(known), (F.col("rank") <= F.col("capacity"))
-                               & (F.col("hub_w") <= F.col("e").cast("timestamp_ntz")))
-        else:
-            # Each warehouse known at E asks for ranks 1..min(capacity, ranks at E); an equi-join
-            # on (E, rank) then finds the product, so the work is the size of the holdings.
-            slots = (known.join(F.broadcast(ranks_in), F.col("hub_w") <= F.col("e").cast("timestamp_ntz"))
-                     .select("warehouse_id", "e",
-                             F.explode(F.sequence(F.lit(1).cast("bigint"),
-                                                  F.least(F.col("capacity").cast("bigint"),
-                                                          F.col("n_e").cast("bigint")))).alias("rank")))
-            held = ranked.select("product_id", "e", F.col("rank").cast("bigint").alias("rank")).join(slots, ["e", "rank"])
-        rows = held.groupBy("product_id", "warehouse_id").agg(F.min("e").cast("timestamp_ntz").alias("load_date"))
-    rows = rows.withColumn("record_source", F.lit(RECORD_SOURCE))
-    return insert_if_absent(link, rows, ["product_id", "warehouse_id"], order_by=["load_date"])
+        # Each warehouse asks for the ranks it holds, so the work is the size of the holdings.
+        slots = known.select("warehouse_id", F.explode(F.sequence(F.lit(1), F.col("capacity").cast("int"))).alias("rank"))
+        held = entered.join(slots, "rank")
+    rows = held.select("product_id", "warehouse_id", "load_date", F.lit(RECORD_SOURCE).alias("record_source"))
+    return _add_new(link, rows, ["product_id", "warehouse_id"])

@@ -10,10 +10,15 @@ from pyspark.sql import functions as F
 from spark_dwh.operators import cleanse, quality, vault
 from spark_dwh.operators.incremental import ConflictingRowsError, scd2_merge
 from spark_dwh.operators.keys import assign_keys
-from spark_dwh.plans.retail import STATE_TABLES, RetailModel, extract_dates, read_stage, retail_warehouse_load
+from spark_dwh.plans.commits import read_commits
+from spark_dwh.plans.retail import TARGET_TABLES, RetailModel, extract_dates, load_state, read_stage, retail_warehouse_load
 from tests.compare import rows_of_spark
 
 
+def final_tables(spark, state_dir):
+    return load_state(spark, state_dir, read_commits(spark, state_dir)["version"])
+
+
 def test_extract_by_extract_job_equals_one_pass(spark, data_dir, scratch):
     stage = read_stage(spark, f"{data_dir}/sf0.001")
     one = RetailModel(stage)
@@ -21,20 +26,31 @@ def test_extract_by_extract_job_equals_one_pass(spark, data_dir, scratch):
     counts = retail_warehouse_load(spark, stage, f"{scratch}/steps", extracts_per_run=20)
     again = retail_warehouse_load(spark, stage, f"{scratch}/steps")
     assert rows_of_spark(counts) == rows_of_spark(again)
-    from spark_dwh.plans.retail import load_state
-    state, _ = load_state(spark, f"{scratch}/steps", STATE_TABLES)
-    for name in ["vault_hubs", "sat_clients", "sat_products", "sat_orders", "link_order_product",
-                 "link_order_client", "link_product_warehouse", "dim_date", "dim_product", "dim_client",
-                 "dim_order", "dim_warehouse"]:
-        if name == "vault_hubs":
-            continue
-        assert rows_of_spark(state[name].select(*one.table(name).columns)) == rows_of_spark(one.table(name)), name
-    for fact in ["fact_sales", "fact_inventory", "fact_product_movement", "fact_customer_activity"]:
-        cols = [c for c in one.table(fact).columns if not c.endswith("_key") or c.count("_") > 1]
-        got = rows_of_spark(state[fact].drop(state[fact].columns[0]))
-        want = rows_of_spark(one.table(fact).drop(one.table(fact).columns[0]))
-        assert got == want, fact
-        assert cols
+    assert [r[0] for r in counts.collect()] == TARGET_TABLES
+    state = final_tables(spark, f"{scratch}/steps")
+    for name in TARGET_TABLES:
+        # Facts are numbered in any order; their dimension keys agree.
+        skip = [one.table(name).columns[0]] if name.startswith("fact_") else []
+        want = one.table(name).drop(*skip)
+        assert rows_of_spark(state[name].select(*want.columns)) == rows_of_spark(want), name
+
+
+def test_late_files_give_the_tables_of_an_early_delivery(spark, data_dir, scratch):
+    stage = read_stage(spark, f"{data_dir}/sf0.001")
+    dates = sorted(r[0] for r in extract_dates(stage).collect())
+    late_orders = (F.col("extract_date") == dates[25]) & (F.col("order_id") % 2 == 0)
+    first = stage | {"shop_orders": stage["shop_orders"].where(~late_orders), "stock_levels": stage["stock_levels"].limit(10)}
+    in_time = retail_warehouse_load(spark, stage, f"{scratch}/in-time", extracts_per_run=18)
+    before = retail_warehouse_load(spark, first, f"{scratch}/late", extracts_per_run=18)
+    assert rows_of_spark(before) != rows_of_spark(in_time)
+    without_stock = retail_warehouse_load(spark, stage | {"stock_levels": first["stock_levels"]}, f"{scratch}/late", extracts_per_run=18)
+    assert dict(without_stock.collect())["fact_sales"] == dict(in_time.collect())["fact_sales"]
+    # Only the facts' own sources are late now: the vault stays as it is.
+    assert rows_of_spark(retail_warehouse_load(spark, stage, f"{scratch}/late", extracts_per_run=18)) == rows_of_spark(in_time)
+    early, late = (final_tables(spark, f"{scratch}/{kind}") for kind in ("in-time", "late"))
+    for name in TARGET_TABLES:
+        columns = early[name].columns[1:] if name.startswith("fact_") else early[name].columns
+        assert rows_of_spark(late[name].select(*columns)) == rows_of_spark(early[name].select(*columns)), name
 
 
 def test_product_warehouse_link_matches_extract_loop(spark, data_dir):
