@@ -108,6 +108,7 @@ def register_forms(forms: DataFrame, next_client_id, next_request_id) -> DataFra
     """A new client and a pending, unassigned, zero-cost request per form.
 
     Ids continue from the given next free ids in (completed_at, completed_message_id) order.
+    ``completed_at`` is kept as the time of the registration.
     """
     seq = assign_keys(forms, "_seq", order_by=["completed_at", "completed_message_id"], start=0)
     return seq.select("completed_message_id",
@@ -117,4 +118,4 @@ def register_forms(forms: DataFrame, next_client_id, next_request_id) -> DataFra
                       F.lit(0).cast("bigint").alias("nurse_id"),
                       F.to_date("completed_at").alias("service_date"),
                       F.lit("Pending").alias("status"),
-                      F.lit(0).cast("decimal(10,2)").alias("service_cost"))
+                      F.lit(0).cast("decimal(10,2)").alias("service_cost"), "completed_at")

@@ -5,18 +5,23 @@ user's messages are buffered in the group state and only those older than the ev
 watermark are run through the dialogue, in (sent_at, message_id) order.  Completed
 forms are appended to the sink; part-filled forms stay in state without a time limit.
 Rows of any other chat (for example heartbeat rows) only advance event time.
+
+Messages later than that are dropped by the stream.  ``LateSenders`` remembers who sent them,
+and ``corrected_forms`` reads the dialogues of these users again from the message log.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
-from spark_dwh.operators.intake import COMMANDS, TRIGGER
+from spark_dwh.operators.intake import COMMANDS, TRIGGER, intake_forms
+from spark_dwh.plans.commits import commit, read_commits
 from spark_dwh.session import ship_package
 
 FORM_SCHEMA = ("user_id long, completed_message_id long, completed_at timestamp_ntz, name string, "
@@ -112,60 +117,40 @@ def intake_forms_stream(messages: DataFrame, trigger: str = TRIGGER, lateness: s
         _forms_fn(trigger), FORM_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout)
 
 
-class RegistrationSink:
-    """``foreachBatch`` handler on the completed-form stream: register each form once.
+class LateSenders:
+    """``foreachBatch`` handler on the raw message stream: which users had a message come too late.
 
-    Each form becomes a new client and a pending, unassigned request (ids continuing
-    after the largest ids so far, in (completed_at, completed_message_id) order), and
-    both are logged as create calls on the care call log, as the bot posts them to the
-    API.  Batches already committed are skipped.
+    The form stream drops messages older than its watermark.  Its batches may be cut elsewhere,
+    so a message counts as late here if it is older than ``lateness`` before any message that
+    came earlier or in the same batch: that covers every dropped one.
     """
 
-    def __init__(self, spark, calls: DataFrame, state_dir: str):
-        from spark_dwh.plans.intake import next_record_ids
-        self.spark, self.calls, self.root = spark, calls, state_dir.rstrip("/")
-        self.base_ids = next_record_ids(calls)
+    def __init__(self, spark: SparkSession, state_dir: str, lateness: dt.timedelta = dt.timedelta(hours=3)):
+        self.spark, self.root, self.lateness = spark, state_dir.rstrip("/"), lateness
 
-    def registered(self) -> DataFrame:
-        from spark_dwh.plans.commits import read_commits
-        m = read_commits(self.spark, self.root)
-        schema = ("completed_message_id long, client_id long, name string, phone string, region_id long, "
-                  "request_id long, nurse_id long, service_date date, status string, service_cost decimal(10,2), "
-                  "completed_at timestamp_ntz, batch_id int")
-        t = self.spark.read.schema(schema).parquet(f"{self.root}/registered")
-        return t.filter(F.col("batch_id") <= (m["n"] if m else -1)).drop("batch_id")
-
-    def __call__(self, forms: DataFrame, batch_id: int) -> None:
-        from spark_dwh.operators.intake import register_forms
-        from spark_dwh.plans.commits import commit, read_commits
+    def __call__(self, messages: DataFrame, batch_id: int) -> None:
         m = read_commits(self.spark, self.root)
         if m is not None and batch_id <= m["n"]:
             return
-        prev = self.registered() if m is not None else None
-        c0, r0 = self.base_ids
-        if prev is not None:
-            top = prev.agg(F.max("client_id"), F.max("request_id")).first()
-            c0, r0 = max(c0, (top[0] or 0) + 1), max(r0, (top[1] or 0) + 1)
-            forms = forms.join(prev.select("completed_message_id"), "completed_message_id", "left_anti")
-        reg = register_forms(forms, c0, r0).join(forms.select("completed_message_id", "completed_at"),
-                                                 "completed_message_id")
-        reg.write.mode("overwrite").parquet(f"{self.root}/registered/batch_id={batch_id}")
-        commit(self.spark, self.root, batch_id, "", "")
-
-    def as_calls(self) -> DataFrame:
-        """The registrations as logged create calls (clients first, then their requests)."""
-        reg = self.registered()
-        top = self.calls.agg(F.max("call_id")).first()[0] or 0
-        client = reg.select(F.col("completed_at").alias("received_at"), F.lit("clients").alias("entity"),
-                            F.col("client_id").alias("record_id"),
-                            F.to_json(F.struct("name", "phone", "region_id")).alias("body"),
-                            (F.col("completed_message_id") * 2).alias("_o"))
-        request = reg.select(F.col("completed_at").alias("received_at"), F.lit("requests").alias("entity"),
-                             F.col("request_id").alias("record_id"),
-                             F.to_json(F.struct("client_id", "nurse_id",
-                                                F.date_format("service_date", "yyyy-MM-dd").alias("service_date"),
-                                                "status", "service_cost")).alias("body"),
-                             (F.col("completed_message_id") * 2 + 1).alias("_o"))
-        both = client.unionByName(request)
-        return both.select((F.lit(top) + F.col("_o")).alias("call_id"), "received_at", "entity",
-                           F.lit("POST").alias("method"), "record_id", "body")
+        newest = [messages.agg(F.max("sent_at")).first()[0], m and m["through"] and dt.datetime.fromisoformat(m["through"])]
+        newest = max((x for x in newest if x), default=None)
+        late = messages.where((F.col("chat") == "care") & (F.col("sent_at") < F.lit(newest and newest - self.lateness)))
+        late.select("user_id").distinct().write.mode("overwrite").parquet(f"{self.root}/users/batch_id={batch_id}")
+        commit(self.spark, self.root, batch_id, "", newest.isoformat() if newest else "")
+
+    def users(self) -> DataFrame:
+        m = read_commits(self.spark, self.root)
+        if m is None:
+            return self.spark.createDataFrame([], "user_id long")
+        found = self.spark.read.schema("user_id long, batch_id int").parquet(f"{self.root}/users")
+        return found.where(F.col("batch_id") <= m["n"]).select("user_id").distinct()
+
+
+def corrected_forms(forms: DataFrame, late: DataFrame, messages: DataFrame, trigger: str = TRIGGER) -> DataFrame:
+    """The streamed forms, with those of ``late`` users read again from the message log.
+
+    A late message can complete, change or undo forms, so a late user's dialogue is replayed as
+    a whole by the set-based batch operator.  Others keep the forms that the stream has emitted.
+    """
+    replayed = intake_forms(messages.join(late, "user_id", "left_semi"), trigger)
+    return forms.join(late, "user_id", "left_anti").unionByName(replayed)

@@ -7,6 +7,7 @@ import datetime as dt
 import pytest
 
 from spark_dwh.operators import intake
+from spark_dwh.plans.intake import Registration
 from spark_dwh.sources.tables import read_table
 from tests import brute
 
@@ -48,3 +49,25 @@ def test_funnel_counts_each_dialogue_on_the_day_it_began(spark):
     msgs = spark.createDataFrame(rows, "message_id long, chat string, user_id long, sent_at timestamp_ntz, text string")
     got = sorted(map(tuple, intake.funnel_by_day(msgs).collect()))
     assert got == [(dt.date(2025, 1, 1), 2, 1, 0, 0, 0), (dt.date(2025, 1, 2), 2, 2, 2, 1, 1)]
+
+
+def test_forms_are_registered_once_and_ids_continue(spark, scratch):
+    # Names and numbers are made up for the test.
+    at = dt.datetime(2025, 1, 1, 9)
+    forms = [(7, 10 - i, at + dt.timedelta(days=i // 2), f"name {i}", "+7", 3, "care") for i in range(5)]
+    schema = ("user_id long, completed_message_id long, completed_at timestamp_ntz, name string, phone string, region_id long, "
+              "service_description string")
+    calls = spark.createDataFrame([(1, "clients", 40), (2, "requests", 90), (3, "clients", None)], "call_id long, entity string, record_id long")
+    first, second = spark.createDataFrame(forms[:3], schema), spark.createDataFrame(forms[1:], schema)
+    for _ in range(2):  # the second time as after a restart
+        registration = Registration(spark, calls, scratch)
+        registration(first, 0)
+        registration(second, 1)
+        registration(second, 1)
+    got = sorted(tuple(r) for r in registration.registered().select("client_id", "request_id", "completed_message_id", "service_date").collect())
+    day = at.date()
+    assert got == [(41, 91, 9, day), (42, 92, 10, day), (43, 93, 8, day + dt.timedelta(1)), (44, 94, 7, day + dt.timedelta(1)),
+                   (45, 95, 6, day + dt.timedelta(2))]
+    requests = registration.staging("requests").collect()
+    assert {(r.nurse_id, r.status, str(r.service_cost)) for r in requests} == {(0, "Pending", "0.00")}
+    assert registration.staging("clients").count() == len(requests) == 5
