@@ -40,6 +40,19 @@ def test_knn_equals_brute_force_for_any_blocking(spark):
         assert got == want
 
 
+def test_sliced_scores_keep_ties_by_id(monkeypatch):
+    monkeypatch.setattr(retrieval, "SLICE_QUERIES", 3)
+    monkeypatch.setattr(retrieval, "SLICE_NOTES", 7)
+    rng = np.random.default_rng(3)
+    queries, notes = (rng.integers(-1, 2, (n, 3)) + 0.5 for n in (8, 60))  # few directions, so many ties
+    docs = rng.permutation(60)
+    for k in (1, 5, 100):
+        found = sorted(zip(*(x.tolist() for x in retrieval.top_scores(queries, notes, docs, k))))
+        want = sorted((q, d, s) for q in range(8) for s, d in
+                      [(-s, d) for s, d in sorted((-round(float(queries[q] @ n), 6), int(d)) for n, d in zip(notes, docs))[:k]])
+        assert found == want
+
+
 def test_threshold_context_and_prompts(spark):
     notes = [(1, [1.0, 0.0]), (2, [0.4, 0.9165151389911680]), (3, [0.0, 1.0])]
     questions = [(1, [1.0, 0.0]), (2, [-1.0, 0.0])]
