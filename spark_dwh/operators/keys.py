@@ -27,14 +27,23 @@ def assign_keys(df: DataFrame, key: str, order_by: list | None = None, start: in
     cols = rows.columns
     rows = rows.select(*cols, F.col("_metadata.file_name").alias("_kf"), F.col("_metadata.row_index").alias("_ki"))
     stats = rows.groupBy("_kf").agg(F.count(F.lit(1)).alias("_kn"))
-    before = Window.orderBy("_kf").rowsBetween(Window.unboundedPreceding, -1)
-    stats = stats.withColumn("_koff", F.coalesce(F.sum("_kn").over(before), F.lit(0))).drop("_kn")
+    stats = rows_before(stats)
     start_col = start if isinstance(start, Column) else F.lit(int(start))
     out = rows.join(F.broadcast(stats), "_kf")
     out = out.withColumn(key, (start_col + F.col("_koff") + F.col("_ki")).cast("bigint"))
     return out.select(*cols, key)
 
 
+def rows_before(files: DataFrame) -> DataFrame:
+    """``_koff``: rows in earlier files, by the number of the partition that wrote them.
+
+    Names pad that number to five digits only, so as text they would be out of order beyond 99,999.
+    """
+    partition = F.regexp_extract("_kf", r"^part-([0-9]+)", 1).cast("long")
+    before = Window.orderBy(partition, "_kf").rowsBetween(Window.unboundedPreceding, -1)
+    return files.select("_kf", F.coalesce(F.sum("_kn").over(before), F.lit(0)).alias("_koff"))
+
+
 def next_key(target: DataFrame | None, key: str) -> int:
     """First free key after the largest in ``target`` (1 for an empty or missing table)."""
     if target is None:

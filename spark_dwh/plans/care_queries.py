@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spark_dwh.operators import care
+from spark_dwh.operators import care, dispatch
 from spark_dwh.plans.care import CareModel, care_api_job, care_daily_load, read_calls
 from spark_dwh.session import scratch_path
 
@@ -71,3 +71,11 @@ def care_request_status_daily(spark: SparkSession, root: str) -> DataFrame:
 def care_daily(spark: SparkSession, root: str) -> DataFrame:
     """The whole daily care job into a fresh state folder under the checkpoint root."""
     return care_daily_load(spark, read_calls(spark, root), scratch_path(spark, "care"))
+
+
+def nurse_assignment(spark: SparkSession, root: str) -> DataFrame:
+    """Write a table of all open requests with the nurse that each is given, and return it."""
+    m = model(spark, root)
+    path = scratch_path(spark, "nurse_assignment")
+    dispatch.assign_nurses(*[m.staging(entity) for entity in ("clients", "nurses", "requests")]).write.parquet(path)
+    return spark.read.parquet(path)

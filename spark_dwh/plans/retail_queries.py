@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spark_dwh.operators import quality, star, vault
+from spark_dwh.operators import purchases, quality, star, stock, vault
 from spark_dwh.operators.cleanse import keep_orders
 from spark_dwh.operators.keys import assign_keys
 from spark_dwh.plans.retail import RetailModel, read_stage, retail_warehouse_load
@@ -239,3 +239,15 @@ def retail_load(spark: SparkSession, root: str) -> DataFrame:
 def order_revenue_by_month(spark: SparkSession, root: str) -> DataFrame:
     m = model(spark, root)
     return star.order_revenue_by_month(m.stage["shop_orders"], keep_orders, m.sat_orders, m.sat_products)
+
+
+def stock_position(spark: SparkSession, root: str) -> DataFrame:
+    """Stock that each warehouse holds of each product now, and how much of it is free to sell."""
+    st = read_stage(spark, root)
+    return stock.stock_position(st["stock_levels"], st["stock_movements"])
+
+
+def client_purchase_summary(spark: SparkSession, root: str) -> DataFrame:
+    """What each client has bought, at the prices in force when the orders were placed."""
+    m = model(spark, root)
+    return purchases.client_purchases(m.stage["shop_orders"], m.stage["shop_clients"], m.sat_products)

@@ -1,48 +1,51 @@
 """A folder tree of markdown notes as a table of (path, text).
 
-Spark's file sources skip names starting with ``_`` or ``.`` and cannot read empty files
-as text rows, but the note bot reads every ``.md`` file.  So the tree is walked in
-parallel (one task per top-level entry) and each task reads its files as bytes.
+Spark's file sources skip names starting with ``_`` or ``.`` and cannot read empty files as
+text rows, but every ``.md`` file is a note.  So tasks list the tree, one per top-level folder,
+the paths found are dealt over all tasks, and those read the files, also if all lie in one
+folder.  Listing and reading go through Arrow's file systems, so the folder may be local or any
+shared store that they know by its address (``hdfs://``, ``s3://``, ``gs://``).
 """
 
 from __future__ import annotations
 
-import os
+from collections.abc import Iterator
 
-import pandas as pd
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
 from spark_dwh.session import ship_package
 
-NOTES_SCHEMA = "path string, text string"
-
-
-def _read_tree(root: str, suffix: str):
-    def read(batches):
-        for pdf in batches:
-            rows = []
-            for top in pdf["entry"]:
-                full = os.path.join(root, top)
-                if os.path.isdir(full):
-                    for base, _, files in os.walk(full):
-                        for f in files:
-                            if f.endswith(suffix):
-                                p = os.path.join(base, f)
-                                rows.append((os.path.relpath(p, root).replace(os.sep, "/"), p))
-                elif top.endswith(suffix):
-                    rows.append((top, full))
-            out = []
-            for rel, p in rows:
-                with open(p, "rb") as fh:
-                    out.append((rel, fh.read().decode("utf-8")))
-            yield pd.DataFrame(out, columns=["path", "text"])
-    return read
+
+def _files(infos: list[fs.FileInfo], suffix: str) -> list[str]:
+    return [info.path for info in infos if info.type == fs.FileType.File and info.path.endswith(suffix)]
 
 
 def read_markdown(spark: SparkSession, root: str, suffix: str = ".md") -> DataFrame:
     """Every file at any depth whose name ends in ``suffix`` (case-sensitive), whole and unchanged."""
     ship_package(spark)
-    entries = sorted(os.listdir(root))
-    listing = spark.createDataFrame([(e,) for e in entries], "entry string")
-    listing = listing.repartition(max(1, min(len(entries), spark.sparkContext.defaultParallelism)))
-    return listing.mapInPandas(_read_tree(root, suffix), NOTES_SCHEMA)
+    store, base = fs.FileSystem.from_uri(root)
+    base = base.rstrip("/")
+    top = store.get_file_info(fs.FileSelector(base))
+
+    def list_folder(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        store, _ = fs.FileSystem.from_uri(root)
+        for batch in batches:
+            for folder in batch["path"].to_pylist():
+                found = _files(store.get_file_info(fs.FileSelector(folder, recursive=True)), suffix)
+                yield pa.RecordBatch.from_arrays([pa.array(found, pa.string())], ["path"])
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        store, _ = fs.FileSystem.from_uri(root)
+        for batch in batches:
+            for path in batch["path"].to_pylist():
+                with store.open_input_stream(path) as file:
+                    text = file.read().decode("utf-8")
+                yield pa.RecordBatch.from_arrays([pa.array([path[len(base) + 1:]]), pa.array([text])], ["path", "text"])
+
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    folders = spark.createDataFrame([(info.path,) for info in top if info.type == fs.FileType.Directory], "path string")
+    paths = folders.repartition(parts, "path").mapInArrow(list_folder, "path string").union(
+        spark.createDataFrame([(path,) for path in _files(top, suffix)], "path string"))
+    return paths.repartition(parts, "path").mapInArrow(read, "path string, text string")

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
+from collections import Counter
 
 import pytest
 
-from spark_dwh.operators import care
+from spark_dwh.operators import care, dispatch
 from spark_dwh.plans.care import APPEND_SCHEMAS, CareModel, care_daily_load, day_range
 from spark_dwh.sources.tables import read_table
 from tests import brute
@@ -146,3 +148,26 @@ def test_request_status_per_day_matches_counting_each_day(spark, data_dir):
             if status is not None:
                 want[day, status] = want.get((day, status), 0) + 1
     assert got == want
+
+
+@pytest.mark.parametrize("seed", range(4))
+def test_nurses_are_given_requests_one_by_one(spark, seed):
+    rnd = random.Random(seed)
+    clients = [(c, rnd.choice([1, 2, 3, None])) for c in range(20)]
+    nurses = [(n, rnd.choice([1, 1, 2, None])) for n in range(9)]  # no nurse in region 3; nurse 0 is never one
+    days = [dt.date(2025, 1, d) for d in (1, 2, 3)]
+    requests = [(r, rnd.randrange(22), rnd.choice([0, 0, 0, *range(12)]), rnd.choice(days), rnd.choice(["Pending", "Pending", "pending", "Done"]))
+                for r in rnd.sample(range(1000), 150)]
+    got = dispatch.assign_nurses(spark.createDataFrame(clients, "client_id long, region_id long"),
+                                 spark.createDataFrame(nurses, "nurse_id long, region_id long"), spark.createDataFrame(
+        requests, "request_id long, client_id long, nurse_id long, service_date date, status string"))
+    visits = Counter((n, day) for _, _, n, day, _ in requests)
+    want = []
+    for r, c, n, day, status in sorted(requests):
+        if n == 0 and status == "Pending":
+            region = dict(clients).get(c)
+            team = [m for m, home in nurses if m and home == region and region is not None]
+            nurse = min(team, key=lambda m: (visits[m, day], m), default=None)
+            visits[nurse, day] += 1
+            want.append((r, c, region, day, nurse))
+    assert sorted(map(tuple, got.collect())) == want

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from spark_dwh.operators import cleanse, quality, vault
 from spark_dwh.operators.incremental import ConflictingRowsError, scd2_merge
-from spark_dwh.operators.keys import assign_keys
+from spark_dwh.operators.keys import assign_keys, rows_before
 from spark_dwh.plans.commits import read_commits
 from spark_dwh.plans.retail import TARGET_TABLES, RetailModel, extract_dates, load_state, read_stage, retail_warehouse_load
 from tests.compare import rows_of_spark
@@ -119,6 +119,14 @@ def test_keys_dense_and_independent_of_partitioning(spark):
     assert all(k - 10 == v for v, k in ra)
 
 
+def test_files_count_in_the_order_of_their_partitions(spark):
+    # Made-up file names, as a job with more than 99,999 partitions would write them.
+    names = [f"part-{n:05d}-ab-c{part:03d}.snappy.parquet" for n, part in [(0, 0), (7, 0), (7, 1), (99999, 0), (100000, 0), (1000000, 0)]]
+    files = spark.createDataFrame([(name, i + 1) for i, name in enumerate(names)], "_kf string, _kn long")
+    found = dict(map(tuple, rows_before(files.orderBy("_kn", ascending=False)).collect()))
+    assert [found[name] for name in names] == [0, 1, 3, 6, 10, 15]
+
+
 def test_edge_cleansing_rules(spark):
     # Made-up staging rows exercising the cleansing branches.
     clients = spark.createDataFrame([(1, "anne-marie o'NEIL", "A@B.COM", "+7 (900) 111-22-33", None,
