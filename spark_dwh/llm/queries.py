@@ -129,11 +129,9 @@ def tokenizer_links(spark: SparkSession, sf_dir: str, folder: str | None = None)
     aligned = token_alignment.align(read_table(spark, sf_dir, "documents").select("doc_id", "text"),
                                     token_alignment.read_byte_level(os.path.join(folder, "byte_bpe_50k.json")),
                                     token_alignment.read_pieces(os.path.join(folder, "piece_bpe_32k.model")))
-    listed = F.array_join(F.transform("groups", lambda g: F.concat_ws(
-        "|", *[F.array_join(g[side].cast("array<string>"), ",") for side in "ab"])), ";")
     return token_alignment.score_links(aligned.select(
         "doc_id", *token_alignment.COUNTS, "links",
-        F.when(F.col("n_groups") > 0, F.sha2(listed, 256)).otherwise("").alias("groups_sha256"))).select(
+        F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("").alias("groups_sha256"))).select(
         "doc_id", *token_alignment.COUNTS, "n_best", "count_sum", "groups_sha256")
 
 

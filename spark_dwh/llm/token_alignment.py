@@ -36,7 +36,7 @@ BLANK = "▁"  # how pieces write a space
 LOOKUP_ROWS = 2_000_000  # pairs broadcast at a time, some 100 MB in each executor
 
 COUNTS = ("n_a", "n_b", "n_groups", "n_links")
-ALIGNED = ("groups array<struct<a:array<int>,b:array<int>>>, links array<struct<a:int,b:int,times:int>>, "
+ALIGNED = ("groups string, links array<struct<a:int,b:int,times:int>>, "
            + ", ".join(f"{c} long" for c in COUNTS))
 
 
@@ -55,7 +55,7 @@ def read_pieces(path: str) -> bytes:
 
 
 class PieceIds(dict):
-    """Ids, as bytes of int32, of every word met so far together with the blanks before it.
+    """Ids, as bytes of int32, of every word met so far together with the blanks before it, less the first.
 
     No piece holds a blank after another character, so no merge reaches over the start of a run
     of blanks, and the parts of a text between such starts can be encoded alone.
@@ -63,7 +63,7 @@ class PieceIds(dict):
 
     LIMIT = 400_000  # words kept, of at most ``LONGEST`` characters
     LONGEST = 60
-    PART = re.compile(" +[^ ]*")
+    PART = re.compile(" ( *[^ ]*)")
 
     def __init__(self, model: bytes):
         super().__init__()
@@ -78,7 +78,7 @@ class PieceIds(dict):
 
     def __missing__(self, part: str) -> bytes:
         # The model puts the first blank before every text itself, but not before an empty one.
-        ids = self.ids(part[1:]) if len(part) > 1 else array("i", [self.model.piece_to_id(BLANK)]).tobytes()
+        ids = self.ids(part) if part else array("i", [self.model.piece_to_id(BLANK)]).tobytes()
         if len(part) <= self.LONGEST:
             self[part] = ids
         return ids
@@ -88,7 +88,8 @@ class PieceIds(dict):
             return self.ids(text)
         if len(self) > self.LIMIT:
             self.clear()
-        return b"".join(map(self.__getitem__, self.PART.findall(" " + text)))
+        alone = "  " not in text and text[0] != " " != text[-1]
+        return b"".join(map(self.__getitem__, text.split(" ") if alone else self.PART.findall(" " + text)))
 
 
 @lru_cache(maxsize=1)
@@ -131,9 +132,24 @@ def _ids(encoded: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(b"".join(encoded), np.int32), np.cumsum([0, *map(len, encoded)]) // 4
 
 
-def _grouped(ids: np.ndarray, closing: np.ndarray, n_groups: int) -> pa.ListArray:
-    """Ids listed per group, where ``closing`` are the last tokens of the groups."""
-    return pa.ListArray.from_arrays(pa.array(np.append(0, np.sort(closing) + 1)[:n_groups + 1], pa.int32()), pa.array(ids))
+@lru_cache(maxsize=1)
+def _shown(size: int) -> list[str]:
+    """Every id followed by each sign of a group list."""
+    return [f"{i}{sign}" for sign in ",|;" for i in range(size)]
+
+
+def _listed(ids: tuple[np.ndarray, np.ndarray], closing: tuple[np.ndarray, np.ndarray], bounds: np.ndarray, size: int) -> list[str]:
+    """``a1,a2|b1;a3|b2`` for each text; ``closing`` are the last tokens of all groups on both sides."""
+    ends = [np.append(0, np.sort(places) + 1) for places in closing]
+    codes = np.zeros(len(ids[0]) + len(ids[1]), np.int64)
+    for side in (0, 1):
+        sign = np.zeros(len(ids[side]), np.int64)
+        sign[ends[side][1:] - 1] = side + 1
+        # Before a token stand those of its own side, and the other side's of all groups before (a) or up to its own (b).
+        others = np.repeat(ends[1 - side][side:len(ends[0]) - 1 + side], np.diff(ends[side]))
+        codes[np.arange(len(sign)) + others] = sign * size + ids[side]
+    shown = _shown(size)
+    return ["".join(map(shown.__getitem__, codes[i:j].tolist()))[:-1] for i, j in pairwise(bounds.tolist())]
 
 
 def align_texts(texts: list[str | None], a: str, b: bytes) -> list[pa.Array]:
@@ -156,16 +172,14 @@ def align_texts(texts: list[str | None], a: str, b: bytes) -> list[pa.Array]:
     # Texts follow each other on one line of bytes; where one stops, both sides end, so no pair spans two.
     row = np.searchsorted(bounds_a, place_a, "right") - 1
     groups = np.bincount(row[closing], minlength=len(texts))
-    starts = np.append(0, np.cumsum(groups))
-    listed = pa.StructArray.from_arrays([_grouped(ids_a, place_a[closing], starts[-1]),
-                                         _grouped(ids_b, place_b[closing], starts[-1])], ["a", "b"])
     size_a, size_b = len(bytes_a), len(pieces.bytes)
+    listed = _listed((ids_a, ids_b), (place_a[closing], place_b[closing]), bounds_a + bounds_b, max(size_a, size_b))
     pairs, times = np.unique((row * size_a + ids_a[place_a]) * size_b + ids_b[place_b], return_counts=True)
     linked = pa.StructArray.from_arrays([pa.array((pairs // size_b % size_a).astype(np.int32)),
                                          pa.array((pairs % size_b).astype(np.int32)), pa.array(times.astype(np.int32))],
                                         ["a", "b", "times"])
     first = np.searchsorted(pairs, np.arange(len(texts) + 1) * size_a * size_b)
-    return [pa.ListArray.from_arrays(pa.array(starts, pa.int32()), listed),
+    return [pa.array(listed, pa.string()),
             pa.ListArray.from_arrays(pa.array(first, pa.int32()), linked),
             *[pa.array(x.astype(np.int64)) for x in (np.diff(bounds_a), np.diff(bounds_b), groups,
                                                      np.bincount(row, minlength=len(texts)))]]
@@ -175,8 +189,8 @@ def align(docs: DataFrame, a: str, b: bytes, column: str = "text") -> DataFrame:
     """Replace ``column`` by the alignment of its tokens under ``a`` and ``b`` (``read_byte_level``, ``read_pieces``).
 
     Each whole text is encoded behind one space, without special tokens.  ``groups`` lists the
-    ids between neighbouring common ends; ``links`` the distinct id pairs that overlap and how
-    often; ``n_a``, ``n_b``, ``n_groups`` and ``n_links`` count tokens, groups and overlaps.
+    ids between neighbouring common ends, as ``a1,a2|b1;a3|b2``; ``links`` the distinct id pairs
+    that overlap and how often; ``n_a``, ``n_b``, ``n_groups`` and ``n_links`` count tokens, groups and overlaps.
     Null and empty texts, and those that either tokenizer does not spell back exactly, have
     none.  Columns named like the new ones are replaced, all others kept.
     """

@@ -86,8 +86,8 @@ def test_alignment_and_scores_equal_a_plain_comparison(spark, files, monkeypatch
     expected = []
     for (doc_id, *_, own), p in zip(rows, parsed):
         links, groups = (plain_links(p), plain_groups(p)) if p else ([], [])
-        expected.append((doc_id, own, groups, *((len(p[0][0]), len(p[1][0])) if p else (0, 0)), len(groups), len(links),
+        listed = ";".join("|".join(",".join(map(str, side)) for side in group) for group in groups)
+        expected.append((doc_id, own, listed, *((len(p[0][0]), len(p[1][0])) if p else (0, 0)), len(groups), len(links),
                          sum(held[x] == best[x[0]] for x in links), sum(held[x] for x in links)))
-    found = [(r.doc_id, r.id, [(g.a, g.b) for g in r.groups], *r[3:]) for r in scored.collect()]
-    assert sorted(found, key=repr) == sorted(expected, key=repr)
+    assert sorted(map(tuple, scored.collect()), key=repr) == sorted(expected, key=repr)
     assert token_alignment.score_links(aligned.limit(0)).count() == 0
