@@ -43,7 +43,7 @@ class SpacelessIds(dict):
     and a text's ids are those of its words.
     """
 
-    LIMIT = 400_000  # words and parts kept
+    LIMIT = 1_000_000  # words and parts kept; some 200 MB
     LONGEST = 60  # characters of a kept word
 
     def __init__(self, definition: str):
@@ -70,7 +70,8 @@ class SpacelessIds(dict):
         elif any(token in word for token in self.special):
             ids = array("i", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
         else:
-            ids = b"".join(map(self.part, self.pattern.findall(self.tokenizer.normalizer.normalize_str(word))))
+            plain = word.lower() if word.isascii() else self.tokenizer.normalizer.normalize_str(word)
+            ids = b"".join(map(self.part, self.pattern.findall(plain)))
         if len(word) <= self.LONGEST:
             self[word] = ids
         return ids
