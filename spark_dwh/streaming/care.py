@@ -1,74 +1,84 @@
-"""Care call log as a stream: staging tables kept current by per-record upserts and deletes.
+"""Care call log as a stream: staging tables kept current, a few hash buckets at a time.
 
-Calls may arrive out of order, so each micro-batch replays the whole call history of
-every record it touches (old calls of those records plus the new ones) in
-(received_at, call_id) order, and replaces exactly those records' outcomes and staging
-rows.  Untouched records are carried over.  A batch id already committed is skipped,
-so a replayed micro-batch changes nothing; repeated deliveries are dropped by call id.
-The call log is kept partitioned by batch id, and only committed batches are read.
+Every record belongs to one of ``BUCKETS`` buckets by the hash of its id, and so do its calls,
+outcomes and staging row.  Calls may arrive out of order, so a micro-batch replays all calls of
+the buckets it touches, in (received_at, call_id) order, and writes these buckets anew.  Others
+are neither read nor copied.  A commit names the batch that last wrote each bucket: a stopped
+batch leaves the earlier files in force, a committed one is skipped when it comes again, and
+repeated deliveries are dropped by call id.
 """
 
 from __future__ import annotations
 
+import json
+from functools import reduce
+
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from spark_dwh.operators import care
 from spark_dwh.plans.commits import commit, read_commits
 
 ENTITIES = ["clients", "nurses", "requests"]
+BUCKETS = 64
 
 
 class CareStagingSink:
     """``foreachBatch`` handler maintaining calls, outcomes and the three staging tables."""
 
-    def __init__(self, spark: SparkSession, state_dir: str):
-        self.spark = spark
-        self.root = state_dir.rstrip("/")
+    def __init__(self, spark: SparkSession, state_dir: str, buckets: int = BUCKETS):
+        """More ``buckets`` make small batches cheaper and whole reads dearer; keep the number that ``state_dir`` began with."""
+        self.spark, self.root, self.buckets = spark, state_dir.rstrip("/"), buckets
+
+    def _bucket(self) -> Column:
+        """A record's bucket; calls without a record stand alone, so their own id deals them out."""
+        own = F.when(F.col("record_id").isNull(), F.col("call_id"))
+        return F.pmod(F.xxhash64("entity", "record_id", own), F.lit(self.buckets)).cast("int")
 
-    def table(self, name: str, version: str | None = None) -> DataFrame | None:
+    def _written(self) -> dict[int, int]:
+        """The batch that last wrote each bucket."""
         m = read_commits(self.spark, self.root)
-        if m is None:
-            return None
+        return {int(bucket): n for bucket, n in json.loads(m["version"]).items()} if m else {}
+
+    def table(self, name: str) -> DataFrame | None:
+        """``outcomes`` or a staging table as of the last commit."""
+        written: dict[int, list[int]] = {}
+        for bucket, n in self._written().items():
+            written.setdefault(n, []).append(bucket)
         try:
-            return self.spark.read.parquet(f"{self.root}/{version or m['version']}/{name}")
+            stored = self.spark.read.parquet(f"{self.root}/{name}")
         except AnalysisException:
             return None
+        if not written:
+            return None
+        current = reduce(Column.__or__, [(F.col("batch_id") == n) & F.col("bucket").isin(b) for n, b in written.items()])
+        return stored.where(current).drop("batch_id", "bucket")
+
+    def _store(self, rows: DataFrame, name: str, batch_id: int) -> None:
+        (rows.repartition("bucket").write.mode("overwrite").partitionBy("bucket")
+         .parquet(f"{self.root}/{name}/batch_id={batch_id}"))
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         m = read_commits(self.spark, self.root)
         if m is not None and batch_id <= m["n"]:
             return
-        calls_path = f"{self.root}/calls"
-        new = care.distinct_calls(batch)
-        log = None
-        if m is not None:
-            log = self.spark.read.parquet(calls_path).filter(F.col("batch_id") <= m["n"]).drop("batch_id")
-            new = new.join(log.select("call_id"), "call_id", "left_anti")
-        new = new.cache()
-        affected = new.select("entity", "record_id").distinct()
-        history = new if log is None else log.join(affected, ["entity", "record_id"], "left_semi").unionByName(new)
-        replayed = care.replay(history).cache()
-        version = f"v{batch_id + 1:06d}"
-        out = f"{self.root}/{version}"
-        outcomes = care.outcomes(replayed)
-        old = self.table("outcomes", m["version"]) if m else None
-        if old is not None:
-            outcomes = old.join(affected, ["entity", "record_id"], "left_anti").unionByName(outcomes)
-        outcomes = outcomes.select("call_id", "entity", "method", "record_id", "outcome")
-        outcomes.write.mode("overwrite").parquet(f"{out}/outcomes")
+        written = self._written()
+        new = batch.withColumn("bucket", self._bucket())
+        self._store(new, "calls", batch_id)
+        calls = self.spark.read.schema(StructType([*new.schema.fields, StructField("batch_id", IntegerType())])).parquet(f"{self.root}/calls")
+        touched = [r[0] for r in calls.where(F.col("batch_id") == batch_id).select("bucket").distinct().collect()]
+        committed = F.col("batch_id") <= (m["n"] if m else -1)
+        history = calls.where(F.col("bucket").isin(touched) & (committed | (F.col("batch_id") == batch_id)))
+        replayed = care.replay(history.select(*batch.columns)).cache()
+        self._store(care.outcomes(replayed).withColumn("bucket", self._bucket()), "outcomes", batch_id)
         states = care.daily_states(replayed)
-        for e in ENTITIES:
-            key = care.KEY_OF[e]
-            fresh = care.staging_as_of(states, e)
-            prev = self.table(f"staging_{e}", m["version"]) if m else None
-            if prev is not None:
-                touched = affected.filter(F.col("entity") == e).select(F.col("record_id").alias(key))
-                fresh = prev.join(touched, key, "left_anti").unionByName(fresh)
-            fresh = fresh.select(key, *care.COLUMNS_OF[e])
-            fresh.write.mode("overwrite").parquet(f"{out}/staging_{e}")
-        new.write.mode("overwrite").parquet(f"{calls_path}/batch_id={batch_id}")
-        commit(self.spark, self.root, batch_id, version, "")
-        new.unpersist()
+        for entity in ENTITIES:
+            key = care.KEY_OF[entity]
+            rows = care.staging_as_of(states, entity).withColumns(
+                {"entity": F.lit(entity), "record_id": F.col(key), "call_id": F.lit(None).cast("long")})
+            rows = rows.withColumn("bucket", self._bucket()).select(key, *care.COLUMNS_OF[entity], "bucket")
+            self._store(rows, f"staging_{entity}", batch_id)
         replayed.unpersist()
+        commit(self.spark, self.root, batch_id, json.dumps(written | dict.fromkeys(touched, batch_id)), "")

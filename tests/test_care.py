@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from spark_dwh.operators import care, dispatch
 from spark_dwh.plans.care import APPEND_SCHEMAS, CareModel, care_daily_load, day_range
 from spark_dwh.sources.tables import read_table
+from spark_dwh.streaming.care import CareStagingSink
 from tests import brute
 from tests.compare import rows_of_spark
 
@@ -171,3 +174,20 @@ def test_nurses_are_given_requests_one_by_one(spark, seed):
             visits[nurse, day] += 1
             want.append((r, c, region, day, nurse))
     assert sorted(map(tuple, got.collect())) == want
+
+
+def test_a_small_batch_rewrites_only_its_own_buckets(spark, data_dir, scratch):
+    calls = read_table(spark, f"{data_dir}/sf0.001", "care_calls").dropDuplicates(["call_id"]).orderBy("call_id").cache()
+    last = calls.orderBy(F.desc("call_id")).limit(10).cache()
+    sink = CareStagingSink(spark, scratch)
+    sink(calls.join(last.select("call_id"), "call_id", "left_anti").select(*calls.columns), 0)
+    before = sink.table("outcomes").count()
+    for _ in range(2):  # the second time as after a restart
+        sink(last, 1)
+    assert before + 10 == sink.table("outcomes").count()
+    for name in ("outcomes", "staging_clients", "staging_nurses", "staging_requests"):
+        assert len([d for d in os.listdir(f"{scratch}/{name}/batch_id=1") if d.startswith("bucket=")]) <= 10
+    model = CareModel(calls)
+    for entity in ("clients", "nurses", "requests"):
+        want = model.staging(entity)
+        assert rows_of_spark(sink.table(f"staging_{entity}").select(*want.columns)) == rows_of_spark(want)
