@@ -4,7 +4,9 @@ Book ids follow the order of first requests by (sent_at, message_id), and reques
 arrive late, so each micro-batch only settles requests older than the event-time
 frontier (the latest ``sent_at`` seen minus ``lateness``); younger ones wait in a
 pending table.  Settled requests go through the batch catalog job on top of the stored
-books and adaptations.  Rows of other chats (for example heartbeats) only move event time.
+books and adaptations.  A request that comes behind the frontier may belong before settled
+ones, so all are then settled again from the request log, and the new answers replace the
+old.  Rows of other chats (for example heartbeats) only move event time.
 """
 
 from __future__ import annotations
@@ -20,52 +22,50 @@ from spark_dwh.plans.commits import commit, read_commits
 
 
 class BookRequestSink:
+    """``foreachBatch`` handler; a commit's version names its tables and the batch from which answers count."""
+
     def __init__(self, spark: SparkSession, pages: DataFrame, state_dir: str,
                  lateness: dt.timedelta = dt.timedelta(hours=3)):
         self.spark, self.pages, self.root, self.lateness = spark, pages, state_dir.rstrip("/"), lateness
 
-    def answers(self, m: dict | None = None) -> DataFrame:
-        """Answers of committed batches only."""
-        m = m or read_commits(self.spark, self.root)
-        return (self.spark.read.parquet(f"{self.root}/answers").filter(F.col("batch_id") <= m["n"])
-                .drop("batch_id"))
+    def _batches(self, name: str, first: int, last: int) -> DataFrame:
+        return self.spark.read.parquet(f"{self.root}/{name}").filter(F.col("batch_id").between(first, last)).drop("batch_id")
 
-    def _read(self, version: str, name: str) -> DataFrame:
-        return self.spark.read.parquet(f"{self.root}/{version}/{name}")
+    def answers(self) -> DataFrame:
+        """Answers of committed batches, without those that were settled again."""
+        m = read_commits(self.spark, self.root)
+        return self._batches("answers", int(m["version"].split("-")[1]), m["n"])
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         m = read_commits(self.spark, self.root)
         if m is not None and batch_id <= m["n"]:
             return
-        seen_max = dt.datetime.fromisoformat(m["through"]) if m and m["through"] else None
-        bmax = batch.agg(F.max("sent_at")).first()[0]
-        frontier_src = max(x for x in (seen_max, bmax) if x is not None) if (seen_max or bmax) else None
+        seen = dt.datetime.fromisoformat(m["through"]) if m and m["through"] else None
+        newest = max((x for x in (seen, batch.agg(F.max("sent_at")).first()[0]) if x), default=None)
         requests = catalog.book_requests(batch)
+        books = store = None
+        first = 0
+        if m is not None:
+            version, since = m["version"].split("-")
+            first = int(since)
+            known = self._batches("requests", 0, m["n"])
+            requests = requests.join(known.select("message_id"), "message_id", "left_anti")
+        requests.write.mode("overwrite").parquet(f"{self.root}/requests/batch_id={batch_id}")
+        requests = self._batches("requests", batch_id, batch_id)
+        if m is not None:
+            behind = requests.filter(F.col("sent_at") < F.lit(seen and seen - self.lateness))
+            if behind.isEmpty():
+                requests = requests.unionByName(self.spark.read.parquet(f"{self.root}/{version}/pending"))
+                books, store = (self.spark.read.parquet(f"{self.root}/{version}/{name}") for name in ("books", "adaptations"))
+            else:
+                requests, first = requests.unionByName(known), batch_id
+        settled = F.coalesce(F.col("sent_at") < F.lit(newest and newest - self.lateness), F.lit(False))
         version = f"v{batch_id + 1:06d}"
         out = f"{self.root}/{version}"
-        if m is not None:
-            pending = self._read(m["version"], "pending")
-            answered = self.answers(m)
-            requests = (requests.join(answered.select("message_id"), "message_id", "left_anti")
-                        .join(pending.select("message_id"), "message_id", "left_anti").unionByName(pending))
-            books, store = self._read(m["version"], "books"), self._read(m["version"], "adaptations")
-        else:
-            books = store = None
-        requests = requests.cache()
-        frontier = frontier_src - self.lateness if frontier_src else None
-        ready = requests.filter(F.col("sent_at") < F.lit(frontier)) if frontier else requests.limit(0)
-        still = requests.join(ready.select("message_id"), "message_id", "left_anti")
-        model = CatalogModel(ready, self.pages, books, store)
-        model.books.write.mode("overwrite").parquet(f"{out}/books")
-        model.store.write.mode("overwrite").parquet(f"{out}/adaptations")
-        new_books = self.spark.read.parquet(f"{out}/books")
-        digests = catalog.adaptation_digest(new_books, self.spark.read.parquet(f"{out}/adaptations"))
-        answers = catalog.answer_requests(ready, new_books, digests)
-        if books is not None:
-            known = books.select("book_id", F.lit(True).alias("_known"))
-            answers = (answers.join(known, "book_id", "left")
-                       .withColumn("is_new", F.col("is_new") & F.col("_known").isNull()).drop("_known"))
-        answers.write.mode("overwrite").parquet(f"{self.root}/answers/batch_id={batch_id}")
-        still.write.mode("overwrite").parquet(f"{out}/pending")
-        commit(self.spark, self.root, batch_id, version, frontier_src.isoformat() if frontier_src else "")
-        requests.unpersist()
+        model = CatalogModel(requests.filter(settled), self.pages, books, store)
+        for name, table in (("books", model.books), ("adaptations", model.store)):
+            table.write.mode("overwrite").parquet(f"{out}/{name}")
+        model.books, model.store = (self.spark.read.parquet(f"{out}/{name}") for name in ("books", "adaptations"))
+        model.answers.write.mode("overwrite").parquet(f"{self.root}/answers/batch_id={batch_id}")
+        requests.filter(~settled).write.mode("overwrite").parquet(f"{out}/pending")
+        commit(self.spark, self.root, batch_id, f"{version}-{first}", newest.isoformat() if newest else "")
