@@ -67,10 +67,14 @@ def clean_warehouses(stage: DataFrame, first_load) -> DataFrame:
                     F.lit(first_load).cast("timestamp_ntz").alias("load_ts")))
 
 
+def order_passes() -> Column:
+    return (F.col("order_id").isNotNull() & F.col("product_id").isNotNull()
+            & F.col("order_date").isNotNull() & (F.col("quantity") > 0))
+
+
 def keep_orders(stage: DataFrame) -> DataFrame:
     """Staged order rows with an id, product, date and positive quantity."""
-    return stage.filter(F.col("order_id").isNotNull() & F.col("product_id").isNotNull()
-                        & F.col("order_date").isNotNull() & (F.col("quantity") > 0))
+    return stage.filter(order_passes())
 
 
 def clean_orders(stage: DataFrame) -> DataFrame:

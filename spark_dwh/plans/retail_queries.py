@@ -9,10 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spark_dwh.operators import purchases, quality, star, stock, vault
+from spark_dwh.operators import audit, purchases, quality, star, stock, vault
 from spark_dwh.operators.cleanse import keep_orders
 from spark_dwh.operators.keys import assign_keys
-from spark_dwh.plans.retail import RetailModel, read_stage, retail_warehouse_load
+from spark_dwh.plans.retail import RetailModel, extract_dates, read_stage, retail_warehouse_load
 from spark_dwh.session import scratch_path
 
 
@@ -251,3 +251,11 @@ def client_purchase_summary(spark: SparkSession, root: str) -> DataFrame:
     """What each client has bought, at the prices in force when the orders were placed."""
     m = model(spark, root)
     return purchases.client_purchases(m.stage["shop_orders"], m.stage["shop_clients"], m.sat_products)
+
+
+def sales_loss_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Order lines that never reach the sales fact, with the reason; conflicting rows are reported, not fatal."""
+    m = model(spark, root)
+    warehouses = m.stage["shop_warehouses"].groupBy("warehouse_id").agg(F.max("capacity").alias("capacity"))
+    held = vault.load_product_warehouse(None, m.stage["shop_products"], warehouses, m.hub_products, m.hub_warehouses, extract_dates(m.stage))
+    return audit.lost_sales(m.stage["shop_orders"], m.stage["shop_clients"], m.clean_shop_products, held)
