@@ -65,11 +65,12 @@ def test_dimensions_fact_and_marts_match_daily_loop(setup):
     assert {r["region_id"] for r in m.care_dim_regions.collect()} == regions
     got_f = {r["request_id"]: (r["loaded_on"], r["service_cost"]) for r in m.care_fact_requests.collect()}
     assert got_f == {k: (v["loaded_on"], v["service_cost"]) for k, v in fact.items()}
-    got_m = {(r["client_id"], r["report_date"]): (r["total_requests"], r["total_revenue"])
-             for r in m.mart_client_requests.collect()}
-    assert got_m == {k: (v[0], v[4]) for k, v in marts["clients"].items()}
-    got_nm = {(r["nurse_id"], r["report_date"]): r["total_requests"] for r in m.mart_nurse_performance.collect()}
-    assert got_nm == {k: v[0] for k, v in marts["nurses"].items()}
+    for mart, entity, member in ((m.mart_client_requests, "clients", "client_id"), (m.mart_nurse_performance, "nurses", "nurse_id")):
+        found = {(r[member], r["report_date"]): r for r in mart.collect()}
+        costs = ("total_requests", "avg_service_cost", "max_service_cost", "min_service_cost", "total_revenue")
+        assert {k: tuple(r[c] for c in costs if c != "avg_service_cost") for k, r in found.items()} == {
+            k: (v[0], *v[2:]) for k, v in marts[entity].items()}
+        assert all(found[k]["avg_service_cost"] == (v[1] if v[1] is None else pytest.approx(float(v[1]))) for k, v in marts[entity].items())
 
 
 def test_daily_job_in_runs_resumes_and_reruns_to_same_tables(spark, data_dir, scratch):

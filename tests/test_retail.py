@@ -38,15 +38,16 @@ def test_extract_by_extract_job_equals_one_pass(spark, data_dir, scratch):
 def test_late_files_give_the_tables_of_an_early_delivery(spark, data_dir, scratch):
     stage = read_stage(spark, f"{data_dir}/sf0.001")
     dates = sorted(r[0] for r in extract_dates(stage).collect())
-    late_orders = (F.col("extract_date") == dates[25]) & (F.col("order_id") % 2 == 0)
+    late_orders = (F.col("extract_date") == dates[30]) & (F.col("order_id") % 2 == 0)
     first = stage | {"shop_orders": stage["shop_orders"].where(~late_orders), "stock_levels": stage["stock_levels"].limit(10)}
-    in_time = retail_warehouse_load(spark, stage, f"{scratch}/in-time", extracts_per_run=18)
-    before = retail_warehouse_load(spark, first, f"{scratch}/late", extracts_per_run=18)
+    in_time = retail_warehouse_load(spark, stage, f"{scratch}/in-time")
+    before = retail_warehouse_load(spark, first, f"{scratch}/late", extracts_per_run=27)
     assert rows_of_spark(before) != rows_of_spark(in_time)
-    without_stock = retail_warehouse_load(spark, stage | {"stock_levels": first["stock_levels"]}, f"{scratch}/late", extracts_per_run=18)
+    # The first 27 extracts stay loaded, the others are loaded again.
+    without_stock = retail_warehouse_load(spark, stage | {"stock_levels": first["stock_levels"]}, f"{scratch}/late", extracts_per_run=27)
     assert dict(without_stock.collect())["fact_sales"] == dict(in_time.collect())["fact_sales"]
     # Only the facts' own sources are late now: the vault stays as it is.
-    assert rows_of_spark(retail_warehouse_load(spark, stage, f"{scratch}/late", extracts_per_run=18)) == rows_of_spark(in_time)
+    assert rows_of_spark(retail_warehouse_load(spark, stage, f"{scratch}/late", extracts_per_run=27)) == rows_of_spark(in_time)
     early, late = (final_tables(spark, f"{scratch}/{kind}") for kind in ("in-time", "late"))
     for name in TARGET_TABLES:
         columns = early[name].columns[1:] if name.startswith("fact_") else early[name].columns
