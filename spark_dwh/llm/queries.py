@@ -64,7 +64,7 @@ def toxic_documents(spark: SparkSession, sf_dir: str, threshold: float = 0.7) ->
     docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1, F.lit(False))
     labels = read_table(spark, sf_dir, "labels").select("doc_id", F.col("toxic").alias("label")).where(~held_out)
-    model = toxicity.fit(docs.join(labels, "doc_id"))
+    model = toxicity.fit(docs, labels)
     return toxicity.score(docs, model).select("doc_id", held_out.alias("held_out"), "score",
                                               (F.col("score") >= threshold).cast("int").alias("predicted"))
 

@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spark_dwh.llm.tables import stored
 from spark_dwh.llm.words import ALPHANUMERIC, Words, hashed_words, mix
 from spark_dwh.session import ship_package
 
@@ -74,18 +75,18 @@ def _fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.RecordBatch.from_arrays([pa.array(kept), pa.array(w[kept])], ["feature", "weight"])
 
 
-def fit(labelled: DataFrame, most_rows: int = 10_000) -> dict[str, np.ndarray]:
-    """Non-zero weights from ``labelled`` (text, label 0 or 1).
+def fit(docs: DataFrame, labels: DataFrame, most_rows: int = 10_000) -> dict[str, np.ndarray]:
+    """Non-zero weights from ``docs`` (doc_id, text) and ``labels`` (doc_id, label 0 or 1).
 
     Copies of a text with one label count once.  Of more than ``most_rows`` different texts, those
-    with the smallest hashes are used.  Rows without a label are ignored; without rows, every
-    score is one half.
+    with the smallest hashes are used; they are picked by hash, so no other text is moved.
+    Rows without an id or a label are ignored; without rows, every score is one half.
     """
-    ship_package(labelled.sparkSession)
-    texts = (labelled.where("label is not null").select(F.coalesce("text", F.lit("")).alias("text"), F.col("label").cast("int"))
-             .withColumn("hash", F.xxhash64("text")))
-    chosen = texts.select("hash", "label").distinct().orderBy("hash", "label").limit(most_rows)
-    sample = (texts.join(chosen, ["hash", "label"], "left_semi").groupBy("hash", "label").agg(F.min("text").alias("text"))
+    ship_package(docs.sparkSession)
+    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("hash", F.xxhash64("text"))
+    chosen = stored(texts.select("doc_id", "hash").join(labels.where("label is not null").select("doc_id", F.col("label").cast("int")), "doc_id")
+                    .groupBy("hash", "label").agg(F.min("doc_id").alias("doc_id")).orderBy("hash", "label").limit(most_rows), "sample")
+    sample = (texts.join(F.broadcast(chosen), ["doc_id", "hash"]).groupBy("hash", "label").agg(F.min("text").alias("text"))
               .orderBy("hash", "label").select("text", "label").coalesce(1))
     model = sample.mapInArrow(_fit, "feature long, weight double").toPandas()
     return {"feature": model["feature"].to_numpy(), "weight": model["weight"].to_numpy()}
