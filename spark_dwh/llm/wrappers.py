@@ -49,11 +49,45 @@ class Block(NamedTuple):
     chrome: bool
 
 
+def _close(stack: list[tuple], tag: str) -> Iterator[tuple]:
+    """Containers that an end tag closes, innermost first; none if it has no open match."""
+    while any(tag == entry[0] for entry in stack):
+        entry = stack.pop()
+        yield entry
+        if entry[0] == tag:
+            return
+
+
+def _around_the_page(tags: list[re.Match], size: int) -> set[int]:
+    """Places of containers that hold the headline and more than half of the page: frames of the page, whatever their names say."""
+    headlines = [m.start() for m in tags if (m[3] or "").lower() == "h1" and not m[2]]
+    frames: set[int] = set()
+    open_containers: list[tuple[str, int]] = []
+
+    def check(start: int, end: int) -> None:
+        if 2 * (end - start) > size and any(start < at < end for at in headlines):
+            frames.add(start)
+    for m in tags:
+        tag = (m[3] or "").lower()
+        if tag in CONTAINERS and not m[2]:
+            open_containers.append((tag, m.start()))
+        elif tag in CONTAINERS:
+            for _, start in _close(open_containers, tag):
+                check(start, m.end())
+    for _, start in open_containers:
+        check(start, size)
+    return frames
+
+
 def blocks(page: str) -> Iterator[Block]:
     """The page's non-empty text blocks, references decoded and white space made one blank.
 
-    In a path, ``!`` marks a container that by its tag or names holds no main text.
+    In a path, ``!`` marks a container that by its tag or names holds no main text.  The body, a
+    frame around the whole page (as some sites wrap it in a form) and an article's own header
+    are never marked.
     """
+    tags = list(MARKUP.finditer(page))
+    frames = _around_the_page(tags, len(page))
     stack: list[tuple[str, str]] = []
     run: list[str] = []
 
@@ -64,7 +98,7 @@ def blocks(page: str) -> Iterator[Block]:
             path = "/".join(name for _, name in stack if name)
             yield Block(path, text, "!" in path)
     at = 0
-    for m in MARKUP.finditer(page):
+    for m in tags:
         run.append(page[at:m.start()])
         at, tag = m.end(), (m[3] or "").lower()
         if tag == "br":
@@ -73,13 +107,14 @@ def blocks(page: str) -> Iterator[Block]:
             continue
         yield from block()
         if tag in CONTAINERS and m[2]:
-            while any(tag == x for x, _ in stack):
-                if stack.pop()[0] == tag:
-                    break
+            for _ in _close(stack, tag):
+                pass
         elif tag in CONTAINERS:
             names = " ".join(NAMES.findall(m[4]))
             first = re.sub(r"[\d!/]+", "", (names.split() or [""])[0])  # numbers tell pages apart, not layouts
-            chrome = tag in CHROME or bool(CHROME_NAMES.search(names))
+            own_header = tag == "header" and any(x in ("article", "main") for x, _ in stack)
+            chrome = tag != "body" and m.start() not in frames and not own_header and (
+                tag in CHROME or bool(CHROME_NAMES.search(names)))
             stack.append((tag, "" if tag in FLOW and not chrome else f"{tag}.{first}" + "!" * chrome))
     run.append(page[at:])
     yield from block()

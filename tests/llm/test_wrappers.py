@@ -37,3 +37,12 @@ def test_text_beside_the_largest_container_and_rare_layouts_are_whole(spark):
     got = {r.page_id: r.text for r in extract(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
     assert got[0] == "Review 0\n" + " ".join(["word0"] * 90)
     assert all(got[i] == f"Title {i}\n" + " ".join([f"word{i}"] * 90) + f"\nCell {i}" for i in range(1, 60))
+
+
+def test_frames_and_article_headers_keep_their_text(spark):
+    page = ('<body class="single has-sidebar"><form id=aspnet action="/"><header class=site><a>Our site</a></header><nav>menu</nav>'
+            '<div class="layout sidebar-left"><article><header class="entry-header"><h1>Title {0}</h1></header><p>{1}</p></article></div>'
+            '<form class=search>Find</form><aside>Most read {0}</aside></form></body>')
+    rows = [(i, f"https://a.example/{i}", page.format(i, f"word{i} " * 90)) for i in range(12)]
+    got = {r.page_id: r.text for r in extract(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == {i: f"Title {i}\n" + " ".join([f"word{i}"] * 90) for i in range(12)}
