@@ -69,6 +69,18 @@ def balance(sizes: DataFrame, targets: DataFrame, tolerance: float = 1e-9, steps
     return tilts.drop("step")
 
 
+def _mixed(docs: DataFrame, weights: list[float], percent: int, prior: Column | None, *kept: Column) -> DataFrame:
+    size = F.size(F.array_remove(F.split("text", r"[\x20\x09-\x0D]+"), ""))
+    sizes = docs.select("doc_id", "source", F.when(F.col("text").isNull(), 0).otherwise(size).cast("long").alias("size"),
+                        F.coalesce(prior if prior is not None else F.lit(1.0), F.lit(1.0)).cast("double").alias("prior"), *kept)
+    numbered = assign_keys(sizes, "number", ["source", "prior", "size", "doc_id"])
+    tilts = balance(numbered, source_targets(numbered, weights, percent)).withColumnRenamed("source", "s")
+    rated = numbered.join(tilts, F.col("source").eqNullSafe(F.col("s"))).withColumn(
+        "rate", tilted(F.col("prior"), F.when(F.col("target") > 0, F.col("tilt")).otherwise(float("-inf"))))
+    copies = F.floor(F.col("number") * F.col("rate") + 0.5) - F.floor((F.col("number") - 1) * F.col("rate") + 0.5)
+    return rated.withColumn("copies", F.least(copies, F.lit(MOST_COPIES)).cast("int"))
+
+
 def mix(docs: DataFrame, weights: list[float], percent: int = 100, prior: Column | None = None) -> DataFrame:
     """``doc_id, source, size, source_size, target, rate, copies, taken`` for each row of ``docs``.
 
@@ -77,20 +89,26 @@ def mix(docs: DataFrame, weights: list[float], percent: int = 100, prior: Column
     equal rows may get different numbers of copies, and reruns agree.  A source without words
     takes none.  Other columns are ignored; an empty table gives an empty one.
     """
-    size = F.size(F.array_remove(F.split("text", r"[\x20\x09-\x0D]+"), ""))
-    sizes = docs.select("doc_id", "source", F.when(F.col("text").isNull(), 0).otherwise(size).cast("long").alias("size"),
-                        F.coalesce(prior if prior is not None else F.lit(1.0), F.lit(1.0)).cast("double").alias("prior"))
-    numbered = assign_keys(sizes, "number", ["source", "prior", "size", "doc_id"])
-    tilts = balance(numbered, source_targets(numbered, weights, percent)).withColumnRenamed("source", "s")
-    rated = numbered.join(tilts, F.col("source").eqNullSafe(F.col("s"))).withColumn(
-        "rate", tilted(F.col("prior"), F.when(F.col("target") > 0, F.col("tilt")).otherwise(float("-inf"))))
-    copies = F.floor(F.col("number") * F.col("rate") + 0.5) - F.floor((F.col("number") - 1) * F.col("rate") + 0.5)
-    return rated.withColumn("copies", F.least(copies, F.lit(MOST_COPIES)).cast("int")).select(
+    return _mixed(docs, weights, percent, prior).select(
         "doc_id", "source", "size", "source_size", "target", "rate", "copies", (F.col("copies") * F.col("size")).alias("taken"))
 
 
 def repeat(docs: DataFrame, weights: list[float], percent: int = 100, prior: Column | None = None) -> DataFrame:
-    """The rows of ``docs``, whose doc_id is unique, each as often as the mix takes it."""
-    copies = mix(docs, weights, percent, prior).where("copies > 0").select(
-        "doc_id", F.explode(F.sequence(F.lit(1), "copies")))
-    return docs.alias("d").join(copies.alias("c"), F.col("d.doc_id").eqNullSafe(F.col("c.doc_id"))).select("d.*")
+    """The rows of ``docs``, each as often as the mix takes it.
+
+    Rows are told apart by a hash of all their columns, so different documents may share an id or
+    have none.  Of equal rows, which the mix counts one by one, one is repeated for all.
+    """
+    taken = stored(_mixed(docs, weights, percent, prior, F.xxhash64(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
+                   .groupBy("row").agg(F.sum("copies").cast("int").alias("copies"), F.count("*").alias("equal"))
+                   .where("copies > 0"), "copies")
+
+    def copied(times: DataFrame) -> DataFrame:
+        same = F.xxhash64(*[F.col(f"d.`{c}`") for c in docs.columns]) == F.col("t.row")
+        return docs.alias("d").join(times.alias("t"), same).select(
+            F.struct("d.*").alias("document"), F.explode(F.sequence(F.lit(1), "t.copies")).alias("copy"))
+
+    found, repeated = copied(taken.where("equal = 1")), taken.where("equal > 1")
+    if not repeated.isEmpty():
+        found = found.union(copied(repeated).dropDuplicates())
+    return found.select("document.*")

@@ -45,3 +45,13 @@ def test_repeat_keeps_columns_and_reruns_agree(spark):
     assert first == second == sorted(i for i, n in taken.items() for _ in range(n))
     assert mixing.repeat(docs, [1]).columns == docs.columns
     assert mixing.repeat(docs.limit(0), [1]).count() == 0
+
+
+def test_documents_without_own_id_are_not_multiplied(spark):
+    rows = [(None, f"text {i} of ten words a b c d e f", "a") for i in range(40)]
+    rows += [(7, f"other {i} of ten words a b c d e f", "b") for i in range(5)] + [(8, "equal rows of ten words a b c d", "c")] * 6
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    found = mixing.repeat(docs, [1], 150).collect()
+    taken = {s: [r.text for r in found if r.source == s] for s in "abc"}
+    assert [len(taken[s]) for s in "abc"] == [55, 10, 12]  # equal shares, but no source more than twice
+    assert max(taken["a"].count(text) for text in taken["a"]) == 2
