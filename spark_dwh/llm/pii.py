@@ -132,8 +132,7 @@ def disclosing_terms(docs: DataFrame, support: int, percent: int, bits: float, r
                    .where(F.col("families") >= support), "pairs")
     if pairs.isEmpty():
         return none
-    words = docs.select(F.explode(_terms(F.col("text"))).alias("term"))
-    held = words.join(stored(pairs.select("term").distinct(), "near"), "term").groupBy("term").agg(F.count("*").alias("documents"))
+    held = docs.select(F.explode(_terms(F.col("text"))).alias("term")).groupBy("term").agg(F.count("*").alias("documents"))
     information = F.log2(F.col("together") / F.col("documents") * total / F.col("entity_documents"))
     return stored(pairs.join(held, "term").join(entities, "entity")
                   .where((100 * F.col("together") >= percent * F.col("documents")) & (information >= bits))
