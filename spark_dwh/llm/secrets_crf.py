@@ -2,14 +2,18 @@
 
 The patterns find assignments, access keys and long hexadecimal strings.  Their matches in a
 bounded sample teach a conditional random field to tag tokens as begin of a secret, inside or
-outside, from their shape, their neighbours and features of the whole text.  Only long tokens
-with a digit can start a secret, so chains are decoded around those alone.
+outside, from their shape, their neighbours and features of the whole text.  Every token of a
+text is tagged.  What a token adds to the scores of its own tag and of its neighbours' tags is
+kept per different token, and the best tags of many texts are found side by side.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Collection, Iterator
+from functools import lru_cache
+from itertools import accumulate, count
 from typing import NamedTuple
 from zlib import crc32
 
@@ -18,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spark_dwh.llm.words import slices, text_buffer
 from spark_dwh.session import ship_package
 
 #: Kind -> pattern, group that holds the secret, least length of that group.
@@ -29,9 +34,12 @@ PATTERNS = {
 KINDS = [*PATTERNS, "crf"]
 SPANS = "array<struct<start:int,end:int,kind:string>>"
 
-CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])[A-Za-z0-9+/_=-]{12,}")
+LONG = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])[A-Za-z0-9+/_=-]{12,}")
 TOKEN = re.compile(r"[A-Za-z0-9+/_=-]+|[^\s\w]")
-REACH = 40  # characters read on either side of a candidate
+REACH = 40  # characters on either side of a place that training learns from
+PLAIN_SHARE = 16  # one text in so many also teaches from an arbitrary place
+DIGITS = "0123456789"
+SLICE_BYTES = 1 << 21  # of text tagged at a time
 OUTSIDE, BEGIN, INSIDE = range(3)
 TABLE = 1 << 12
 
@@ -51,33 +59,64 @@ def base_spans(text: str) -> list[tuple[int, int, str, int, int]]:
     return [(start, end, kind, a, b) for start, _, end, kind, a, b in sorted(found)]
 
 
-def _shape(token: str) -> list[str]:
-    digits = sum(c.isdigit() for c in token)
-    return [f"length {min(len(token) // 4, 10)}", f"digits {4 * digits // len(token)}",
-            f"case {token != token.lower()} {token != token.upper()}", f"hex {not token.lower().strip('0123456789abcdef')}",
-            f"kinds {len(set(token)) * 4 // len(token)}", f"sign {any(c in '+/_=-' for c in token)}"]
+def _shape(token: str) -> tuple[int, ...]:
+    """Length, digits, capitals, small letters, hexadecimal or not, variety and signs, in coarse steps."""
+    size, letters, low = len(token), token.isalpha(), token.lower()
+    digits = 0 if letters else sum(map(token.count, DIGITS))
+    return (min(size // 4, 10), 4 * digits // size, token != low, token != token.upper(), not low.strip("0123456789abcdef"),
+            len(set(token)) * 4 // size, not letters and any(c in token for c in "+/_=-"))
+
+
+def _index(names: list[str]) -> list[int]:
+    return [crc32(x.encode()) % TABLE for x in names]
+
+
+@lru_cache(maxsize=None)  # there are a few thousand shapes
+def _shape_features(shape: tuple[int, ...]) -> tuple[list[int], int, int]:
+    """Feature indexes that a shape gives to the token itself, to the one after it and to the one before it."""
+    names = ("length", "digits", "upper", "lower", "hex", "kinds", "sign")
+    return _index([*(f"{name} {int(value)}" for name, value in zip(names, shape)), "any"]), *_index(
+        [f"before length {shape[0]}", f"after length {shape[0]}"])
+
+
+BEFORE, AFTER = crc32(b"before word "), crc32(b"after word ")
+
+
+def _word_features(token: str) -> tuple[int, int]:
+    """Feature indexes that a token's letters give to the token after it and to the one before it."""
+    word = token.lower().encode() if len(token) < 12 else b"long token"
+    return crc32(word, BEFORE) % TABLE, crc32(word, AFTER) % TABLE
+
+
+def _whole(text: str) -> list[int]:
+    """Feature indexes that a text gives to all its tokens."""
+    return _index([f"file signs {min(9, 100 * sum(map(text.count, '{}=;')) // len(text))}", f"file lines {text.count(chr(10)) > 5}"])
 
 
 def chains(text: str) -> Iterator[Chain]:
-    """Tokens around each group of candidates, with feature indexes."""
+    """Token chains to learn from: around long tokens with a digit, and in some texts around any place."""
+    places = [m.span() for m in LONG.finditer(text)]
+    if text and crc32(text.encode()) % PLAIN_SHARE == 0:
+        places.append((crc32(text.encode()) // PLAIN_SHARE % len(text),) * 2)
     windows: list[list[int]] = []
-    for m in CANDIDATE.finditer(text):
-        a, b = max(0, m.start() - REACH), m.end() + REACH
+    for start, end in sorted(places):
+        a, b = max(0, start - REACH), end + REACH
         if windows and a <= windows[-1][1]:
-            windows[-1][1] = b
+            windows[-1][1] = max(b, windows[-1][1])
         else:
             windows.append([a, b])
-    if not windows:
-        return
-    whole = [f"file signs {min(9, 100 * sum(map(text.count, '{}=;')) // len(text))}", f"file lines {text.count(chr(10)) > 5}"]
     for a, b in windows:
         tokens = list(TOKEN.finditer(text, a, min(b, len(text))))
-        shapes, features = [_shape(t[0]) for t in tokens], []
-        for i, t in enumerate(tokens):
-            near = [f"{side} {x}" for side, j in (("before", i - 1), ("after", i + 1)) if 0 <= j < len(tokens)
-                    for x in (shapes[j][0], tokens[j][0].lower() if len(tokens[j][0]) < 12 else "long")]
-            features.append(np.array([crc32(x.encode()) % TABLE for x in [*shapes[i], *near, *whole, "any"]]))
-        yield Chain([t.span() for t in tokens], features)
+        if not tokens:
+            continue
+        own, behind, ahead = zip(*(_shape_features(_shape(t[0])) for t in tokens))
+        word_behind, word_ahead = zip(*(_word_features(t[0]) for t in tokens))
+        whole = _whole(text)
+        features = [[*f, *whole] for f in own]
+        for i in range(1, len(tokens)):
+            features[i] += [behind[i - 1], word_behind[i - 1]]
+            features[i - 1] += [ahead[i], word_ahead[i]]
+        yield Chain([t.span() for t in tokens], [np.array(f) for f in features])
 
 
 def _log_sum(x: np.ndarray, axis: int) -> np.ndarray:
@@ -125,17 +164,88 @@ class Field:
         return self
 
     def decode(self, features: list[np.ndarray]) -> list[int]:
-        """Most likely tags, by the Viterbi algorithm."""
-        scores = self.scores(features)
-        best, origin = scores[0], []
-        for row in scores[1:]:
-            reach = best[:, None] + self.steps
-            origin.append(reach.argmax(axis=0))
-            best = reach.max(axis=0) + row
-        tags = [int(best.argmax())]
-        for step in reversed(origin):
-            tags.append(int(step[tags[-1]]))
-        return tags[::-1]
+        """Most likely tags of one chain."""
+        return self.best_tags(self.scores(features), np.arange(len(features)) == 0).tolist()
+
+    def best_tags(self, scores: np.ndarray, first: np.ndarray) -> np.ndarray:
+        """Most likely tags of chains laid end to end, by the Viterbi algorithm; ``first`` marks where each begins.
+
+        The tokens are cut into equally long runs.  All runs advance together, once for each tag
+        before them, and are joined afterwards, so long chains take no longer than many short ones.
+        """
+        n = len(scores)
+        length = max(1, int(n ** 0.5))
+        runs = -(-n // length)
+        reach = np.zeros((runs * length, 3, 3))  # a token's score by the tag before it and its own
+        reach[:n] = np.where(first[:, None, None], 0, self.steps) + scores[:, None]
+        reach = np.ascontiguousarray(reach.reshape(runs, length, 3, 3).transpose(1, 2, 3, 0))
+        best, origin = reach[0], np.zeros((length, 3, 3, runs), np.int8)
+        for i in range(1, length):
+            via = [best[:, tag, None] + reach[i, tag] for tag in range(3)]
+            origin[i] = np.where(via[1] > via[0], 1, 0)
+            best = np.maximum(via[0], via[1])
+            origin[i][via[2] > best] = 2
+            best = np.maximum(best, via[2])
+        total, entries = np.zeros(3), []
+        for run in best.transpose(2, 0, 1):
+            joined = total[:, None] + run
+            entries.append(joined.argmax(axis=0))
+            total = joined.max(axis=0)
+        ends = list(accumulate(reversed(entries[1:]), lambda tag, entry: entry[tag], initial=total.argmax()))[::-1]
+        before = np.array([entry[tag] for entry, tag in zip(entries, ends)])
+        tags = np.empty((length, runs), np.int8)
+        tags[-1] = ends
+        for i in range(length - 1, 0, -1):
+            tags[i - 1] = origin[i, before, tags[i], np.arange(runs)]
+        return tags.T.ravel()[:n]
+
+
+class Tagger:
+    """Finds what a field holds for secrets in whole texts."""
+
+    def __init__(self, field: Field):
+        self.field = field
+
+    def weights(self, tokens: Collection[str]) -> np.ndarray:
+        """What each token adds to the tag scores of itself, of the token after it and of the one before it."""
+        shapes: defaultdict[tuple[int, ...], int] = defaultdict(count().__next__)
+        shape = [shapes[_shape(token)] for token in tokens]
+        shaped = np.array([[self.field.tokens[np.atleast_1d(f)].sum(axis=0) for f in _shape_features(x)] for x in shapes])
+        weights = shaped[shape]
+        weights[:, 1:] += self.field.tokens[np.array(list(map(_word_features, tokens)))]
+        return weights
+
+    def secrets(self, texts: list[str]) -> list[list[tuple[int, int]]]:
+        """Start and end of the secrets in each text."""
+        index: defaultdict[str, int] = defaultdict(count().__next__)  # numbers the different tokens
+        counts, ids, whole = [], [], []
+        for text in texts:
+            found = np.fromiter(map(index.__getitem__, TOKEN.findall(text)), np.int32)
+            counts.append(len(found))
+            ids.append(found)
+            whole.append(self.field.tokens[_whole(text)].sum(axis=0) if len(found) else np.zeros(3))
+        spans: list[list[tuple[int, int]]] = [[] for _ in texts]
+        if not index:
+            return spans
+        token = np.concatenate(ids)
+        weights = self.weights(index)
+        ends = np.cumsum(counts)
+        first = np.zeros(len(token) + 1, bool)
+        first[ends - counts] = True
+        first = first[:-1]
+        scores = weights[token, 0] + np.repeat(whole, counts, axis=0)
+        inner = np.flatnonzero(~first)
+        scores[inner] += weights[token[inner - 1], 1]
+        scores[inner - 1] += weights[token[inner], 2]
+        scores[first, INSIDE] -= 1e4
+        tags = self.field.best_tags(scores, first)
+        for row in np.unique(np.searchsorted(ends, np.flatnonzero(tags != OUTSIDE), "right")):
+            for tag, m in zip(tags[ends[row] - counts[row]:ends[row]].tolist(), TOKEN.finditer(texts[row])):
+                if tag == INSIDE and spans[row]:
+                    spans[row][-1] = spans[row][-1][0], m.end()
+                elif tag != OUTSIDE:
+                    spans[row].append(m.span())
+        return spans
 
 
 def _examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -151,7 +261,7 @@ def _examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                          ["features", "tags"])
 
 
-def fit(docs: DataFrame, most_documents: int = 50_000, most_chains: int = 3_000) -> Field:
+def fit(docs: DataFrame, most_documents: int = 50_000, most_chains: int = 5_000) -> Field:
     """A field taught by the patterns' matches in about ``most_documents`` texts, chosen by their hash.
 
     At most ``most_chains`` different token chains are used.  Without any, nothing is tagged as a secret.
@@ -175,23 +285,19 @@ def find(docs: DataFrame, field: Field) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(field)
     kind = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32()), ("kind", pa.string())]))
 
-    def spans(text: str) -> list[dict]:
-        found = [(a, b, k) for a, b, k, *_ in base_spans(text)]
-        base = list(found)
-        for chain in chains(text):
-            new: list[list[int]] = []
-            for tag, (a, b) in zip(shared.value.decode(chain.features), chain.spans):
-                if tag == INSIDE and new:
-                    new[-1][1] = b
-                elif tag != OUTSIDE:
-                    new.append([a, b])
-            found += [(a, b, "crf") for a, b in new if not any(a < y and x < b for x, y, _ in base)]
+    def spans(text: str, tagged: list[tuple[int, int]]) -> list[dict]:
+        base = [(a, b, k) for a, b, k, *_ in base_spans(text)]
+        found = base + [(a, b, "crf") for a, b in tagged if not any(a < y and x < b for x, y, _ in base)]
         return [{"start": a, "end": b, "kind": k} for a, b, k in sorted(found, key=lambda s: (s[0], KINDS.index(s[2])))]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tagger = Tagger(shared.value)
         for batch in batches:
-            found = pa.array([spans(t.as_py() or "") for t in batch.column("text")], kind)
-            yield pa.RecordBatch.from_arrays([*[batch.column(c) for c in kept], found], [*kept, "spans"])
+            for row, stop in slices(text_buffer(batch.column("text"))[0], SLICE_BYTES):
+                part = batch.slice(row, stop - row)
+                texts = [text or "" for text in part.column("text").to_pylist()]
+                found = pa.array(map(spans, texts, tagger.secrets(texts)), kind)
+                yield pa.RecordBatch.from_arrays([*[part.column(c) for c in kept], found], [*kept, "spans"])
 
     schema = docs.select(*[f"`{c}`" for c in kept], F.expr(f"cast(null as {SPANS})").alias("spans")).schema
     return docs.select(*[f"`{c}`" for c in [*kept, "text"]]).mapInArrow(run, schema)
