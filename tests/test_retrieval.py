@@ -102,3 +102,15 @@ def test_encoder_is_deterministic_and_whole_text(spark):
     assert len(a) == 70 and all(len(v) == 128 for v in a.values())
     assert max(abs(x - y) for x, y in zip(a[5], b)) < 1e-7
     assert not any(a[0])
+
+
+def test_only_pairs_near_the_best_are_scored_in_double_precision(monkeypatch):
+    scored = []
+    exact = retrieval._exact
+    monkeypatch.setattr(retrieval, "_exact", lambda q, n, row, col: scored.append(len(row)) or exact(q, n, row, col))
+    rng = np.random.default_rng(5)
+    queries, notes = (x / np.linalg.norm(x, axis=1, keepdims=True) for x in (rng.normal(size=(n, 16)) for n in (20, 40_000)))
+    found = retrieval.top_scores(queries, notes, np.arange(40_000), 10)
+    want = np.sort(np.round(queries @ notes.T, 6), axis=1)[:, :-11:-1]
+    assert np.allclose(found[2].reshape(20, 10), want, atol=1e-9)
+    assert sum(scored) < 20 * 100
