@@ -114,3 +114,17 @@ def test_only_pairs_near_the_best_are_scored_in_double_precision(monkeypatch):
     want = np.sort(np.round(queries @ notes.T, 6), axis=1)[:, :-11:-1]
     assert np.allclose(found[2].reshape(20, 10), want, atol=1e-9)
     assert sum(scored) < 20 * 100
+
+
+def test_large_searches_send_few_copies_of_each_vector(spark, monkeypatch):
+    blocks = []
+    monkeypatch.setattr(retrieval, "knn_candidates", lambda n, q, k, *counts: blocks.append(counts) or spark.createDataFrame(
+        [], retrieval.KNN_SCHEMA))
+
+    class Counted:
+        sparkSession = spark
+
+        def __init__(self, rows):
+            self.count = lambda: rows
+    retrieval.knn_search(Counted(1_800_000), Counted(480_000))
+    assert blocks == [(18, 5)]
