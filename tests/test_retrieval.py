@@ -128,3 +128,13 @@ def test_large_searches_send_few_copies_of_each_vector(spark, monkeypatch):
             self.count = lambda: rows
     retrieval.knn_search(Counted(1_800_000), Counted(480_000))
     assert blocks == [(18, 5)]
+
+
+def test_centre_scores_are_held_in_bounded_slices():
+    import pandas as pd
+
+    from spark_dwh.operators import ann
+    batch = pd.DataFrame({"doc_id": range(10_000)})
+    parts = list(ann.slices(iter([batch]), 5_000))
+    assert max(map(len, parts)) * 5_000 <= ann.SLICE_SCORES
+    assert pd.concat(parts).equals(batch)
