@@ -18,17 +18,17 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spark_dwh.llm.components import connected_components
+from spark_dwh.llm.marks import flagged, likely
 from spark_dwh.llm.tables import stored
 from spark_dwh.llm.words import hashed_words, mix, shingles
 from spark_dwh.session import ship_package
 
 WIDTH = 5  # minimum hashes per chunk
 MISS_RATE = 1e-4  # chance that a pair just at the threshold shares no key
-MOST_BITS = 1 << 27  # of the bitmap that preselects texts for comparison
 BLOCK_SHINGLES = 400_000  # shingles per block of a family, a few megabytes
 
 
@@ -139,24 +139,6 @@ def _compare(percent: int):
     return run
 
 
-def _likely_in(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose doc_id hash is marked in a bitmap of ``wanted`` (first_id).
-
-    Saves the following join from moving the text of most rows without a partner.  The bitmap
-    has 16 bits per wanted row and never more than MOST_BITS, 16 MB, so it can be broadcast.
-    """
-    bits = min(MOST_BITS, max(1, wanted.count()) * 16)
-
-    def spot(column: str) -> Column:
-        return F.pmod(F.xxhash64(column), F.lit(bits))
-    marks = wanted.groupBy(F.bitmap_bucket_number(spot("first_id")).alias("_bucket")).agg(
-        F.bitmap_construct_agg(F.bitmap_bit_position(spot("first_id"))).alias("_marks"))
-    place = F.bitmap_bit_position(spot("doc_id"))
-    byte = F.conv(F.hex(F.substring("_marks", (F.floor(place / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
-    marked = docs.withColumn("_bucket", F.bitmap_bucket_number(spot("doc_id"))).join(F.broadcast(marks), "_bucket")
-    return marked.where(F.getbit(byte, (place % 8).cast("int")) == 1).select(*docs.columns)
-
-
 def grouped(docs: DataFrame, shingle: int, percent: int) -> DataFrame:
     """One row per row of ``docs`` (doc_id, text): doc_id, hash of the text, n_shingles, component_id and group.
 
@@ -179,7 +161,8 @@ def grouped(docs: DataFrame, shingle: int, percent: int) -> DataFrame:
         F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("blocks"))
     members = stored(families.join(blocks, "family").select("class", "family", "blocks", "first_id"), "members")
 
-    sets = (_likely_in(docs, members).join(members, F.col("doc_id").eqNullSafe(F.col("first_id")))
+    partnered = likely(docs, "doc_id", "partnered", members.select("first_id")).where("partnered")  # the join moves only these texts
+    sets = (partnered.join(members, F.col("doc_id").eqNullSafe(F.col("first_id")))
             .select("text", "class", "family", "blocks")
             .mapInArrow(_shingle_sets(shingle), "class long, family long, blocks int, items binary")
             .withColumn("own", F.expr("cast(pmod(xxhash64(class), blocks) as int)"))
@@ -218,17 +201,19 @@ def keep_first(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFram
     may share an id, so rows are judged by id and text.  Documents without words are linked with
     nothing, so they stay.
     """
-    rows = stored(grouped(docs, shingle, percent).where("group is not null")
-                  .groupBy(F.col("doc_id").alias("id"), "hash", "group").agg(F.count("*").alias("rows")), "rows")
-    first = rows.groupBy("group").agg(F.min(F.struct(F.col("id").isNull().alias("last"), "id", "hash")).alias("first"))
-    judged = rows.join(first, "group").withColumn("kept", F.col("id").eqNullSafe(F.col("first.id")) & (F.col("hash") == F.col("first.hash")))
-    dropped = stored(judged.where("not kept").select("id", "hash"), "dropped")  # the fewer rows, so the smaller side of the join
-    repeated = stored(judged.where("kept and rows > 1").select("id", "hash"), "repeated")
-
-    def without(left: DataFrame, right: DataFrame, how: str = "left_anti") -> DataFrame:
-        return left.alias("d").join(right.alias("r"), F.col("d.doc_id").eqNullSafe(F.col("r.id"))
-                                    & (F.xxhash64("d.text") == F.col("r.hash")), how)
-    found = without(docs, dropped)
-    if repeated.isEmpty():
-        return found
-    return without(found, repeated).union(without(found, repeated, "left_semi").dropDuplicates(["doc_id", "text"]))
+    rows = stored(grouped(docs, shingle, percent).groupBy(F.col("doc_id").alias("id"), "hash", "group")
+                  .agg(F.count("*").alias("rows")), "rows")
+    alone, linked = rows.where("group is null").withColumn("kept", F.lit(True)), rows.where("group is not null")
+    first = linked.groupBy("group").agg(F.min(F.struct(F.col("id").isNull().alias("last"), "id", "hash")).alias("first"))
+    linked = linked.join(first, "group").withColumn(
+        "kept", F.col("id").eqNullSafe(F.col("first.id")) & (F.col("hash") == F.col("first.hash"))).drop("first")
+    judged = stored(linked.unionByName(alone).select(
+        F.xxhash64("id", "hash").alias("row"), "kept", (F.col("kept") & F.col("group").isNotNull() & (F.col("rows") > 1)).alias("repeated")), "judged")
+
+    def told(table: DataFrame, name: str, chosen: str) -> DataFrame:
+        return flagged(table, "_row", name, judged.where(chosen).select("row"), judged.where(f"not ({chosen})").select("row"))
+    found = told(docs.withColumn("_row", F.xxhash64("doc_id", F.xxhash64("text"))), "_dropped", "not kept").where("not _dropped")
+    if not judged.where("repeated").isEmpty():
+        found = told(found, "_repeated", "repeated")
+        found = found.where("not _repeated").union(found.where("_repeated").dropDuplicates(["doc_id", "text"]))
+    return found.drop("_row", "_dropped", "_repeated")

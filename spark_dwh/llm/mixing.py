@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from spark_dwh.llm.marks import flagged
 from spark_dwh.llm.tables import stored
 from spark_dwh.operators.keys import assign_keys
 
@@ -99,16 +100,18 @@ def repeat(docs: DataFrame, weights: list[float], percent: int = 100, prior: Col
     Rows are told apart by a hash of all their columns, so different documents may share an id or
     have none.  Of equal rows, which the mix counts one by one, one is repeated for all.
     """
-    taken = stored(_mixed(docs, weights, percent, prior, F.xxhash64(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
-                   .groupBy("row").agg(F.sum("copies").cast("int").alias("copies"), F.count("*").alias("equal"))
-                   .where("copies > 0"), "copies")
-
-    def copied(times: DataFrame) -> DataFrame:
-        same = F.xxhash64(*[F.col(f"d.`{c}`") for c in docs.columns]) == F.col("t.row")
-        return docs.alias("d").join(times.alias("t"), same).select(
-            F.struct("d.*").alias("document"), F.explode(F.sequence(F.lit(1), "t.copies")).alias("copy"))
-
-    found, repeated = copied(taken.where("equal = 1")), taken.where("equal > 1")
+    row = F.xxhash64(*[F.col(f"`{c}`") for c in docs.columns])
+    taken = stored(_mixed(docs, weights, percent, prior, row.alias("row"))
+                   .groupBy("row").agg(F.sum("copies").cast("int").alias("copies"), F.count("*").alias("equal")), "copies")
+    found, copies = docs.select(F.struct("*").alias("document"), row.alias("row")), F.lit(MOST_COPIES)
+    for n in range(MOST_COPIES):
+        alike = F.when(F.col("equal") == 1, F.col("copies")).otherwise(0) == n
+        found = flagged(found, "row", f"taken_{n}", taken.where(alike).select("row"), taken.where(~alike).select("row"))
+        copies = F.when(F.col(f"taken_{n}"), n).otherwise(copies)
+    found = found.withColumn("copies", copies).where("copies > 0").select(
+        "document", F.explode(F.sequence(F.lit(1), "copies")).alias("copy"))
+    repeated = taken.where("equal > 1 and copies > 0")
     if not repeated.isEmpty():
-        found = found.union(copied(repeated).dropDuplicates())
+        found = found.union(docs.select(F.struct("*").alias("document"), row.alias("row")).join(repeated, "row").select(
+            "document", F.explode(F.sequence(F.lit(1), "copies")).alias("copy")).dropDuplicates())
     return found.select("document.*")
