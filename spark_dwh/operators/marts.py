@@ -21,7 +21,7 @@ MART_COLUMNS = ["report_date", "total_requests", "avg_service_cost", "max_servic
 
 def snapshot_mart(fact: DataFrame, dim: DataFrame, member: str, first_day: dt.date, last_day: dt.date,
                   from_day: dt.date | None = None) -> DataFrame:
-    """Rows (member, report_date) for report days in [from_day or first_day, last_day]."""
+    """One row per (member, report_date) for report days in [from_day or first_day, last_day]."""
     known = dim.groupBy(member).agg(F.min("start_date").alias("known_from"))
     eff = F.greatest(F.col("loaded_on"), F.col("service_date"))
     daily = (fact.filter(F.col(member).isNotNull()).withColumn("eff", eff)
@@ -44,12 +44,13 @@ def snapshot_mart(fact: DataFrame, dim: DataFrame, member: str, first_day: dt.da
     start = F.greatest(F.col("eff"), F.col("known_from"), F.lit(from_day or first_day))
     end = F.least(F.coalesce(F.date_sub("next_eff", 1), F.lit(last_day)), F.lit(last_day))
     spans = acc.withColumn("_from", start).withColumn("_to", end).filter(F.col("_from") <= F.col("_to"))
-    rows = spans.withColumn("report_date", F.explode(F.sequence("_from", "_to", F.expr("interval 1 day"))))
-    return rows.select(
-        member, "report_date",
+    # The figures are worked out once per span, not again for each of its days.
+    totals = spans.select(
+        member, F.sequence("_from", "_to", F.expr("interval 1 day")).alias("_days"),
         F.col("total_requests").cast("bigint").alias("total_requests"),
         F.when(F.col("n_cost") > 0, F.col("total_revenue").cast("double") / F.col("n_cost")).alias("avg_service_cost"),
         F.col("max_service_cost").cast("decimal(10,2)").alias("max_service_cost"),
         F.col("min_service_cost").cast("decimal(10,2)").alias("min_service_cost"),
         F.col("total_revenue").cast("decimal(20,2)").alias("total_revenue"),
     )
+    return totals.select(member, F.explode("_days").alias("report_date"), *MART_COLUMNS[1:])

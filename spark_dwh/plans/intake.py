@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from spark_dwh.operators import intake
 from spark_dwh.plans.commits import commit, read_commits
-from spark_dwh.session import scratch_path
+from spark_dwh.session import cut_lineage, scratch_path
 from spark_dwh.sources.tables import read_table
 
 
@@ -44,6 +44,8 @@ class Registration:
         m = read_commits(self.spark, self.root)
         if m is not None and batch_id <= m["n"]:
             return
+        # Sorting reads its input twice; a streaming batch would run all dialogues again for that.
+        forms = cut_lineage(forms)
         prev = self.registered() if m is not None else None
         c0, r0 = self.base_ids
         if prev is not None:

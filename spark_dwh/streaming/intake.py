@@ -1,7 +1,7 @@
-"""The intake dialogue on a message stream, with per-user form state across micro-batches.
+"""The intake dialogue on a message stream, with each user's form kept across micro-batches.
 
 Messages can arrive up to ``lateness`` after later-sent messages of the same user, so a
-user's messages are buffered in the group state and only those older than the event-time
+user's messages are buffered in the state and only those older than the event-time
 watermark are run through the dialogue, in (sent_at, message_id) order.  Completed
 forms are appended to the sink; part-filled forms stay in state without a time limit.
 Rows of any other chat (for example heartbeat rows) only advance event time.
@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+from bisect import bisect_left
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -26,7 +27,7 @@ from spark_dwh.session import ship_package
 
 FORM_SCHEMA = ("user_id long, completed_message_id long, completed_at timestamp_ntz, name string, "
                "phone string, region_id long, service_description string")
-STATE_SCHEMA = "machine string, pending string"
+STATE_SCHEMA = "dialogues string"
 
 def strip(text: str) -> str:
     """Leading and trailing white space of any kind removed (``str.strip``)."""
@@ -71,49 +72,54 @@ def advance(machine: dict, text: str, trigger: str = TRIGGER) -> dict | None:
 
 def _forms_fn(trigger: str):
     def fn(key, batches, state):
-        (user_id,) = key
+        users = {}
         if state.exists:
-            machine_json, pending_json = state.get
-            machine, pending = json.loads(machine_json), json.loads(pending_json)
-        else:
-            machine, pending = {}, []
-        seen = {p[1] for p in pending}
+            (dialogues,) = state.get
+            users = {user: (machine, {p[1]: p for p in pending}) for user, machine, pending in json.loads(dialogues)}
         for pdf in batches:
-            for ts, mid, text in zip(pdf["ts_us"], pdf["message_id"], pdf["text"]):
-                if int(mid) not in seen:
-                    pending.append([int(ts), int(mid), text])
-                    seen.add(int(mid))
+            for user, ts, mid, text in zip(pdf["user"], pdf["ts_us"], pdf["message_id"], pdf["text"]):
+                users.setdefault(user, ({}, {}))[1].setdefault(int(mid), [int(ts), int(mid), text])
         watermark_us = state.getCurrentWatermarkMs() * 1000
-        pending.sort(key=lambda p: (p[0], p[1]))
-        ready = [p for p in pending if p[0] < watermark_us]
-        pending = [p for p in pending if p[0] >= watermark_us]
-        out = []
-        for ts, mid, text in ready:
-            form = advance(machine, text, trigger)
-            if form is not None:
-                out.append({"user_id": user_id, "completed_message_id": mid,
-                            "completed_at": pd.Timestamp(ts, unit="us"), **form})
-        if not pending and not machine:
+        out, kept, wake = [], [], []
+        for user, (machine, messages) in users.items():
+            pending = sorted(messages.values(), key=lambda p: (p[0], p[1]))
+            n_ready = bisect_left(pending, watermark_us, key=lambda p: p[0])
+            for ts, mid, text in pending[:n_ready]:
+                form = advance(machine, text, trigger)
+                if form is not None:
+                    out.append({"user_id": None if user is None else int(user), "completed_message_id": mid,
+                                "completed_at": pd.Timestamp(ts, unit="us"), **form})
+            pending = pending[n_ready:]
+            if pending:
+                wake.append(pending[-1][0])
+            if pending or machine:
+                kept.append((user, machine, pending))
+        if not kept:
             state.remove()
         else:
-            state.update((json.dumps(machine), json.dumps(pending)))
-            if pending:
-                state.setTimeoutTimestamp(max(pending[-1][0] // 1000 + 1, state.getCurrentWatermarkMs() + 1))
-        cols = ["user_id", "completed_message_id", "completed_at", "name", "phone", "region_id",
-                "service_description"]
-        yield pd.DataFrame(out, columns=cols)
+            state.update((json.dumps(kept),))
+            if wake:
+                state.setTimeoutTimestamp(max(min(wake) // 1000 + 1, state.getCurrentWatermarkMs() + 1))
+        if out:
+            yield pd.DataFrame(out).astype({"user_id": "Int64"})
     return fn
 
 
-def intake_forms_stream(messages: DataFrame, trigger: str = TRIGGER, lateness: str = "3 hours") -> DataFrame:
-    """Streaming completed forms from a streaming ``chat_messages`` DataFrame (append mode)."""
+def intake_forms_stream(messages: DataFrame, trigger: str = TRIGGER, lateness: str = "3 hours",
+                        user_groups: int = 1024) -> DataFrame:
+    """Streaming completed forms from a streaming ``chat_messages`` DataFrame (append mode).
+
+    Calling Python costs far more per state than per message, so users share ``user_groups`` states.
+    More groups keep each state small for very many users; a checkpoint only fits the number it began with.
+    """
     ship_package(messages.sparkSession)
     timed = (messages.withColumn("_et", F.col("sent_at").cast("timestamp"))
              .withWatermark("_et", lateness)
              .dropDuplicatesWithinWatermark(["message_id"]))
     care = timed.filter(F.col("chat") == "care").select(
-        "user_id", "message_id", "text", F.unix_micros("_et").alias("ts_us"), "_et")
-    return care.groupBy("user_id").applyInPandasWithState(
+        F.pmod(F.xxhash64("user_id"), F.lit(user_groups)).alias("user_group"),
+        F.col("user_id").cast("string").alias("user"), "message_id", "text", F.unix_micros("_et").alias("ts_us"), "_et")
+    return care.groupBy("user_group").applyInPandasWithState(
         _forms_fn(trigger), FORM_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout)
 
 

@@ -9,6 +9,8 @@ import pytest
 from spark_dwh.operators import intake
 from spark_dwh.plans.intake import Registration
 from spark_dwh.sources.tables import read_table
+from spark_dwh.streaming.intake import intake_forms_stream
+from spark_dwh.streaming.runner import start_parquet_sink
 from tests import brute
 
 
@@ -71,3 +73,44 @@ def test_forms_are_registered_once_and_ids_continue(spark, scratch):
     requests = registration.staging("requests").collect()
     assert {(r.nurse_id, r.status, str(r.service_cost)) for r in requests} == {(0, "Pending", "0.00")}
     assert registration.staging("clients").count() == len(requests) == 5
+
+
+def test_registration_computes_its_forms_once(spark, scratch):
+    computed = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for pdf in batches:
+            computed.add(len(pdf))
+            yield pdf
+
+    schema = ("user_id long, completed_message_id long, completed_at timestamp_ntz, name string, phone string, "
+              "region_id long, service_description string")
+    forms = spark.createDataFrame([(i, i, dt.datetime(2025, 1, 1), "Ann", "+7", 1, "care") for i in range(20)], schema)
+    calls = spark.createDataFrame([(1, "clients", 40)], "call_id long, entity string, record_id long")
+    registration = Registration(spark, calls, scratch)
+    registration(forms.mapInPandas(count, schema), 0)
+    assert registration.registered().count() == computed.value == 20
+
+
+def test_streamed_dialogues_of_many_users_share_few_states(spark, scratch):
+    # Made-up dialogues of 40 users, cut in the middle; every fourth user stops before the last step.
+    t0 = dt.datetime(2025, 1, 1)
+    texts = ["Request a nurse", "Ann", "+7", "3", "care"]
+    said = [(100 * step + user, "care", user, t0 + dt.timedelta(minutes=step), text) for step, text in enumerate(texts)
+            for user in range(40) if step < 4 or user % 4]
+    ends = [(1000 + i, "none", -1, t0 + dt.timedelta(days=1), "") for i in range(2)]
+    schema = "message_id long, chat string, user_id long, sent_at timestamp_ntz, text string"
+    spark.createDataFrame(said[:90], schema).write.parquet(f"{scratch}/in/0")
+    stream = spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(f"{scratch}/in")
+    query = start_parquet_sink(intake_forms_stream(stream, user_groups=3), f"{scratch}/forms", f"{scratch}/checkpoint")
+    try:
+        query.processAllAvailable()
+        for i, rows in enumerate((said[90:], ends[:1], ends[1:]), start=1):
+            spark.createDataFrame(rows, schema).write.parquet(f"{scratch}/in/{i}")
+            query.processAllAvailable()
+        states = query.lastProgress["stateOperators"][0]["numRowsTotal"]
+    finally:
+        query.stop()
+    want = sorted(map(tuple, intake.intake_forms(spark.createDataFrame(said, schema)).collect()))
+    assert sorted(map(tuple, spark.read.parquet(f"{scratch}/forms").collect())) == want
+    assert len(want) == 30 and 0 < states <= 3
